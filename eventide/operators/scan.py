@@ -70,14 +70,15 @@ def _with_positions(df: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
             how: str, value: Column | None = None, out: str = "running",
-            width: int = DEFAULT_WIDTH, inclusive: bool = True) -> DataFrame:
+            width: int = DEFAULT_WIDTH, exclusive_out: str | None = None) -> DataFrame:
     """Add ``out``: the ``how`` aggregate of ``value`` over the key's rows so far.
 
     ``how`` is ``sum``, ``count``, ``min`` or ``max``. ``min``/``max`` accept any
     orderable value, including a struct (``struct(temperature, line_no)`` gives
     the whole row with the smallest temperature, the earliest on ties). Nulls
-    are skipped; ``count`` with no ``value`` counts rows (the 1-based position
-    when ``inclusive``). With ``inclusive=False`` the current row is left out.
+    are skipped; ``count`` with no ``value`` counts rows (the 1-based position).
+    ``exclusive_out`` names an optional second column holding the same
+    aggregate over the earlier rows only (null or 0 before the first row).
     """
     keys, order = _as_list(keys), _as_list(order)
     if how not in _AGGS:
@@ -85,9 +86,8 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
     v = F.lit(1) if value is None else value
     agg = _AGGS[how]
     d = _with_positions(with_block(df, order[0], width), keys, order)
-    inclusive_local = agg(v).over(_local_window(keys, order, Window.unboundedPreceding, 0))
-    d = d.withColumn(_LOCAL, inclusive_local)
-    if not inclusive:
+    d = d.withColumn(_LOCAL, agg(v).over(_local_window(keys, order, Window.unboundedPreceding, 0)))
+    if exclusive_out:
         d = d.withColumn("_local_excl", agg(v).over(
             _local_window(keys, order, Window.unboundedPreceding, -1)))
     summary = _block_summary(d, keys, {"_block_value": F.col(_LOCAL)})
@@ -95,19 +95,20 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
     carried = summary.select(*keys, BLOCK,
                              _CARRY_AGGS[how](F.col("_block_value")).over(earlier).alias(_CARRY))
     joined = d.join(carried, on=[*keys, BLOCK], how="inner")
-    local = F.col(_LOCAL) if inclusive else F.col("_local_excl")
-    carry = F.col(_CARRY)
-    if how in ("sum", "count"):
-        combined = F.when(carry.isNull() & local.isNull(), F.lit(None)).otherwise(
-            F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
+
+    def combine(local: Column) -> Column:
+        carry = F.col(_CARRY)
         if how == "count":
-            combined = F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
-    elif how == "min":
-        combined = F.least(carry, local)
-    else:
-        combined = F.greatest(carry, local)
-    return joined.withColumn(out, combined).drop(
-        BLOCK, _LOCAL, _LOCAL_N, _LOCAL_ROWS, _CARRY, "_local_excl")
+            return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+        if how == "sum":
+            return F.when(carry.isNull() & local.isNull(), F.lit(None)).otherwise(
+                F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
+        return F.least(carry, local) if how == "min" else F.greatest(carry, local)
+
+    result = joined.withColumn(out, combine(F.col(_LOCAL)))
+    if exclusive_out:
+        result = result.withColumn(exclusive_out, combine(F.col("_local_excl")))
+    return result.drop(BLOCK, _LOCAL, _LOCAL_N, _LOCAL_ROWS, _CARRY, "_local_excl")
 
 
 def previous(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],

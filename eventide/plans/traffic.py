@@ -39,7 +39,7 @@ def unique_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     columns, then a count per hour; no hour's users meet in one task.
     """
     v = views(read_table(spark, base_dir, "behavior_log"))
-    pairs = v.groupBy(_hour(F.col("ts")).alias("_h"), "user_id").agg()
+    pairs = v.select(_hour(F.col("ts")).alias("_h"), "user_id").distinct()
     return (pairs.groupBy("_h").agg(F.count(F.lit(1)).alias("visitors"))
                  .select(epoch_time(F.col("_h")).alias("window_start"), "visitors"))
 
@@ -114,7 +114,7 @@ WITH v AS (SELECT ts - ts % 3600 AS h, CAST(user_id AS VARCHAR) AS s
            FROM behavior_log WHERE behavior = 'pv'),
 hashed AS (SELECT h, list_reduce(list_prepend(0::UBIGINT,
                     [unicode(c)::UBIGINT FOR c IN string_split(s, '')]),
-                    (acc, u) -> (acc * 61 + u) % 4294967296) AS hu FROM v)
+                    lambda acc, u: (acc * 61 + u) % 4294967296) AS hu FROM v)
 SELECT make_timestamp(h * 1000000) AS window_start,
        count(DISTINCT hu & 536870911) AS slots_large, count(DISTINCT hu & 255) AS slots_small
 FROM hashed GROUP BY h
