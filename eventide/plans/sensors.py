@@ -292,7 +292,7 @@ UNION ALL SELECT id, temp FROM latest
 
 # The CSV record rule: exactly three fields, quotes removed, empty ts or
 # temperature read as null.
-_CSV_RECORDS_SQL = r"""
+CSV_RECORDS_SQL = r"""
 WITH f AS (SELECT line_no, string_split(line, ',') AS p FROM sensor_lines WHERE line <> ''),
 g AS (SELECT line_no, regexp_replace(p[1], '^"(.*)"$', '\1') AS id, len(p) AS n,
              regexp_replace(regexp_replace(p[2], '^"(.*)"$', '\1'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_t,
@@ -305,9 +305,9 @@ records AS (
     AND (te_t = '' OR regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')))
 """
 
-SENSOR_CSV_TABLE_SQL = _CSV_RECORDS_SQL + "SELECT line_no, id, ts, temperature FROM records"
+SENSOR_CSV_TABLE_SQL = CSV_RECORDS_SQL + "SELECT line_no, id, ts, temperature FROM records"
 
-SENSOR_COUNT_CHANGELOG_SQL = _CSV_RECORDS_SQL + """
+SENSOR_COUNT_CHANGELOG_SQL = CSV_RECORDS_SQL + """
 , k AS (SELECT id, row_number() OVER (ORDER BY line_no) AS k FROM records WHERE id = 'sensor_1')
 SELECT CAST(1 AS BIGINT) AS change_no, true AS is_add, id, CAST(1 AS BIGINT) AS counts FROM k WHERE k = 1
 UNION ALL SELECT CAST(2 * k - 2 AS BIGINT), false, id, CAST(k - 1 AS BIGINT) FROM k WHERE k > 1

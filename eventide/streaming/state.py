@@ -1,0 +1,181 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Spark hands a state function one key's rows of a micro-batch in unordered
+chunks. Each function here joins the chunks, sorts them by the key's order
+column, checks that the order keeps rising across batches (failing clearly
+if not, since order-sensitive results would silently go wrong), updates the
+key's state and emits its rows. State lives in Spark's state store, is
+versioned with the checkpoint and survives restarts.
+
+These functions hold only per-key scalars or a bounded list (fewer than
+``n`` pending rows of a count window), never a key's whole history.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+# Pandas output turns NaN into null on its way back to Spark. Double columns
+# therefore leave a state function as two columns: the value (null where it
+# is null, 0.0 where it is NaN) and a ``<name>_nan`` flag; ``restore_nan``
+# puts the NaN back on the Spark side.
+NAN_SUFFIX = "_nan"
+
+
+def _nan_split(values) -> tuple[pd.Series, pd.Series]:
+    arr = pd.Series(values, dtype="object")
+    flags = arr.map(lambda v: v is not None and isinstance(v, float) and math.isnan(v)).astype(bool)
+    vals = pd.to_numeric(arr.where(~flags, 0.0), errors="coerce").astype("float64")
+    return vals, flags
+
+
+def _with_nan_flags(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.DataFrame:
+    out = pdf.copy()
+    for c in cols:
+        out[c], out[c + NAN_SUFFIX] = _nan_split(pdf[c].tolist())
+    return out
+
+
+def _flagged(fields: Sequence[T.StructField]) -> list[T.StructField]:
+    out = []
+    for f in fields:
+        out.append(f)
+        if isinstance(f.dataType, T.DoubleType):
+            out.append(T.StructField(f.name + NAN_SUFFIX, T.BooleanType()))
+    return out
+
+
+def restore_nan(df: DataFrame) -> DataFrame:
+    """Fold every ``<name>_nan`` flag column back into its double column."""
+    flags = [c for c in df.columns if c.endswith(NAN_SUFFIX) and c[: -len(NAN_SUFFIX)] in df.columns]
+    for flag in flags:
+        col = flag[: -len(NAN_SUFFIX)]
+        restored: Column = F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(col))
+        df = df.withColumn(col, restored)
+    return df.drop(*flags)
+
+
+class OrderError(ValueError):
+    """A key's rows arrived with an order value that does not rise."""
+
+
+def _sorted_rows(chunks: Iterator[pd.DataFrame], order: str, last: int | None, key) -> pd.DataFrame:
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
+    values = pdf[order].to_numpy()
+    if len(values) > 1 and (values[1:] <= values[:-1]).any():
+        raise OrderError(f"{order} repeats within key {key!r}")
+    if last is not None and len(values) and values[0] <= last:
+        raise OrderError(f"{order} {values[0]} of key {key!r} does not rise past {last}")
+    return pdf
+
+
+def _lower(a: float, b: float) -> bool:
+    """True when ``a`` orders strictly below ``b``, with NaN above every number."""
+    if math.isnan(a):
+        return False
+    return math.isnan(b) or a < b
+
+
+def count_window_cutter(key_col: str, order: str, columns: Sequence[tuple[str, T.DataType]], n: int):
+    """State function cutting each key's rows into consecutive blocks of ``n``.
+
+    Emits the rows of every completed block with its ``window_no``; rows of an
+    unfinished block stay pending in state and are never emitted on their own.
+    ``columns`` are the value columns to carry (the order column included).
+    Returns ``(function, output_schema, state_schema)``.
+    """
+    names = [c for c, _ in columns]
+    out_schema = T.StructType(_flagged([T.StructField(key_col, T.StringType()),
+                                        T.StructField("window_no", T.LongType()),
+                                        *[T.StructField(c, t) for c, t in columns]]))
+    doubles = [c for c, t in columns if isinstance(t, T.DoubleType)]
+    state_schema = T.StructType([T.StructField("window_no", T.LongType()),
+                                 T.StructField("last", T.LongType()),
+                                 *[T.StructField(f"pending_{c}", T.ArrayType(t)) for c, t in columns]])
+
+    def cut(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            window_no, last, *pending = state.get
+            pending = [list(p) for p in pending]
+        else:
+            window_no, last, pending = 0, None, [[] for _ in names]
+        rows = _sorted_rows(chunks, order, last, key[0])
+        held = pd.DataFrame({c: pd.Series(pending[i], dtype=rows[c].dtype) for i, c in enumerate(names)})
+        allrows = pd.concat([held, rows[names]], ignore_index=True) if len(held) else rows[names]
+        full = (len(allrows) // n) * n
+        if full:
+            done = allrows.iloc[:full].copy()
+            done.insert(0, "window_no", window_no + (done.index.to_numpy() // n))
+            done.insert(0, key_col, key[0])
+            window_no += full // n
+            yield _with_nan_flags(done[[key_col, "window_no", *names]], doubles)
+        rest = allrows.iloc[full:]
+        last = int(rows[order].iloc[-1]) if len(rows) else last
+        state.update((int(window_no), last, *[rest[c].tolist() for c in names]))
+
+    return cut, out_schema, state_schema
+
+
+def running_min_tracker(key_col: str = "id"):
+    """State function emitting, for every reading, the key's lowest reading so far.
+
+    Rows carry ``line_no``, ``ts`` and ``temperature``; the output row is the
+    reading's line_no and key with ts and temperature of the lowest reading
+    (earliest line_no on ties, NaN above numbers).
+    """
+    out_schema = T.StructType(_flagged([
+        T.StructField("line_no", T.LongType()), T.StructField(key_col, T.StringType()),
+        T.StructField("ts", T.LongType()), T.StructField("temperature", T.DoubleType())]))
+    state_schema = T.StructType([T.StructField("last", T.LongType()), T.StructField("min_ts", T.LongType()),
+                                 T.StructField("min_temperature", T.DoubleType())])
+
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, min_ts, min_t = state.get if state.exists else (None, None, None)
+        rows = _sorted_rows(chunks, "line_no", last, key[0])
+        out_ts, out_t = [], []
+        for ts, t in zip(rows["ts"].tolist(), rows["temperature"].tolist()):
+            if min_t is None or _lower(t, min_t):
+                min_ts, min_t = ts, t
+            out_ts.append(min_ts)
+            out_t.append(min_t)
+        state.update((int(rows["line_no"].iloc[-1]), int(min_ts), float(min_t)))
+        out = pd.DataFrame({"line_no": rows["line_no"], key_col: key[0], "ts": out_ts, "temperature": out_t})
+        yield _with_nan_flags(out, ["temperature"])
+
+    return track, out_schema, state_schema
+
+
+def previous_value_tracker(key_col: str = "id"):
+    """State function adding the key's previous temperature and running minimum to each reading."""
+    out_schema = T.StructType(_flagged([
+        T.StructField("line_no", T.LongType()), T.StructField(key_col, T.StringType()),
+        T.StructField("ts", T.LongType()), T.StructField("temperature", T.DoubleType()),
+        T.StructField("prev_temperature", T.DoubleType()), T.StructField("running_min", T.DoubleType())]))
+    state_schema = T.StructType([T.StructField("last", T.LongType()), T.StructField("prev", T.DoubleType()),
+                                 T.StructField("running_min", T.DoubleType())])
+
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, prev, low = state.get if state.exists else (None, None, None)
+        rows = _sorted_rows(chunks, "line_no", last, key[0])
+        prevs, lows = [], []
+        for t in rows["temperature"].tolist():
+            prevs.append(prev)
+            if low is None or _lower(t, low):
+                low = t
+            lows.append(low)
+            prev = t
+        state.update((int(rows["line_no"].iloc[-1]), float(prev), float(low)))
+        out = pd.DataFrame({"line_no": rows["line_no"], key_col: key[0], "ts": rows["ts"],
+                            "temperature": rows["temperature"], "prev_temperature": pd.Series(prevs, dtype="object"),
+                            "running_min": lows})
+        yield _with_nan_flags(out, ["temperature", "prev_temperature", "running_min"])
+
+    return track, out_schema, state_schema
