@@ -63,3 +63,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) in ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's Python functions to executors by value.
+
+    State functions and partition writers run in Python workers on the
+    executors. Registering the package with cloudpickle makes Spark ship
+    their code inside each task, so executors need no copy of the package
+    installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["eventide"])

@@ -17,6 +17,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ship_code_with_tasks
+
+ship_code_with_tasks()
+
 
 def documents(rows: DataFrame, id_col: str, fields: list[str]) -> DataFrame:
     """Add ``doc``: the JSON object of ``fields`` (in that order)."""

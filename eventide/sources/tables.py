@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventide.session import table_path
+from eventide.session import apply_runtime_defaults, table_path
 
 # User actions on a shop, one row per action, in arrival order.
 BEHAVIOR_LOG = T.StructType([
@@ -80,7 +80,12 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    Event times are epoch seconds in UTC and results render times in UTC, so
+    reading also pins the session time zone to UTC.
+    """
+    apply_runtime_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
@@ -91,6 +96,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     The path is a pattern so that a table stored as one file or as a folder of
     files that keep arriving is read the same way.
     """
+    apply_runtime_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
+from eventide.session import ship_code_with_tasks
+
+ship_code_with_tasks()
+
 # Pandas output turns NaN into null on its way back to Spark. Double columns
 # therefore leave a state function as two columns: the value (null where it
 # is null, 0.0 where it is NaN) and a ``<name>_nan`` flag; ``restore_nan``
