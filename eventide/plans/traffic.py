@@ -69,8 +69,8 @@ def unique_visitors_bitmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return bitmap_visitors(views(read_table(spark, base_dir, "behavior_log")))
 
 
-def unique_visitors_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct viewers per hour with HyperLogLog++.
+def approx_visitors(v: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct ``user_id`` per hour of ``v`` with HyperLogLog++.
 
     The sketch has a fixed size per hour (about 16 KB at ``rsd=0.01``) and
     merges map-side, so it scales to any number of users; its result depends
@@ -78,12 +78,16 @@ def unique_visitors_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01
     The relative standard error ``rsd`` of 1% keeps the estimate well within
     5% of the exact count.
     """
-    v = views(read_table(spark, base_dir, "behavior_log"))
     return (v.groupBy(_hour(F.col("ts")).alias("_h"))
              .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("visitors_estimate"))
              .select(epoch_time(F.col("_h")).alias("window_start"), "visitors_estimate"))
 
 
+def unique_visitors_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate hourly unique visitors among the views of the behaviour log."""
+    return approx_visitors(views(read_table(spark, base_dir, "behavior_log")), rsd)
+
+
 def user_sessions(spark: SparkSession, base_dir: str, gap: int = 1800) -> DataFrame:
     """Activity sessions per user: runs of actions with at most ``gap`` seconds between them."""
     log = read_table(spark, base_dir, "behavior_log").select("user_id", "ts", "behavior")
