@@ -1 +1 @@
-"""Table, search-index and JDBC writers."""
+"""Table, search-index, JDBC and console writers."""

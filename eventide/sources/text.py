@@ -45,3 +45,24 @@ def words_keep_empty(line: Column) -> Column:
 def is_clean(line: Column) -> Column:
     """True for lines that are neither comments (``#`` anywhere) nor empty."""
     return ~line.contains("#") & (line != "")
+
+
+def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Arriving text files as a stream of lines, like ``read_text_files``.
+
+    The file source records which files it has read in the query
+    checkpoint, so a restarted job reads each file exactly once.
+    """
+    return (spark.readStream.option("lineSep", "\n").text(path)
+                 .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text from a TCP socket as a stream of ``line`` rows.
+
+    Spark's socket source keeps no replayable offsets: lines received before
+    a failure are not read again. It suits interactive runs; production jobs
+    read files or a message topic instead.
+    """
+    return (spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+                 .select(F.col("value").alias("line")))
