@@ -25,9 +25,7 @@ def utf16_units(text: Column) -> Column:
 
 def string_hash_unsigned(text: Column, seed: int) -> Column:
     """The wrapped 32-bit hash of ``text`` as an unsigned BIGINT in [0, 2^32)."""
-    return F.aggregate(
-        utf16_units(text), F.lit(0).cast("bigint"),
-        lambda h, u: F.pmod(h * F.lit(seed) + u, F.lit(_TWO_32)))
+    return _fold(utf16_units(text), seed)
 
 
 def string_hash32(text: Column, seed: int) -> Column:
@@ -43,10 +41,19 @@ def bitmap_slot(text: Column, seed: int, cap: int) -> Column:
     return string_hash_unsigned(text, seed).bitwiseAND(F.lit(cap - 1))
 
 
+def _fold(units: Column, seed: int) -> Column:
+    return F.aggregate(units, F.lit(0).cast("bigint"),
+                       lambda h, u: F.pmod(h * F.lit(seed) + u, F.lit(_TWO_32)))
+
+
 def decimal_slot(number: Column, seed: int, cap: int) -> Column:
     """Slot of a whole number written in plain decimal.
 
     Decimal digits and the minus sign are single ASCII code units, so the hash
-    folds the bytes of the text directly.
+    folds the characters' codes directly, without the UTF-16 encoding that
+    arbitrary text needs.
     """
-    return bitmap_slot(number.cast("string"), seed, cap)
+    if cap <= 0 or cap & (cap - 1) or cap > _TWO_32:
+        raise ValueError(f"cap must be a power of two no larger than 2^32, got {cap}")
+    chars = F.split(number.cast("string"), "", -1)
+    return _fold(F.transform(chars, F.ascii), seed).bitwiseAND(F.lit(cap - 1))
