@@ -7,11 +7,11 @@ holding a third of the data makes one task do a third of the work.
 Here each key's rows are cut into blocks of ``width`` consecutive values of the
 first order column. The window runs per (key, block), which bounds the rows any
 one task sorts. What earlier blocks contribute (the *carry*) comes from a
-summary with one row per (key, block): the value of the local scan at the last
-row of the block. The summary is scanned per key (its rows per key number at
-most the key's order range divided by ``width``) and joined back on
-(key, block). The data is shuffled once, on (key, block); only the summary
-moves again.
+summary with one row per (key, block): the block's aggregate, computed as a
+plain grouped aggregation that combines map-side. The summary is scanned per
+key (its rows per key number at most the key's order range divided by
+``width``) and joined back on (key, block). The rows are shuffled once, on
+(key, block); only partial aggregates and the summary move otherwise.
 
 All scans need an order that is unique within a key; the first order column
 must be a whole number (an arrival position, an id, or epoch seconds).
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 _LOCAL = "_local"
-_LOCAL_N = "_local_n"
-_LOCAL_ROWS = "_local_rows"
 _CARRY = "_carry"
 
 # Default number of consecutive order values per block: a block holds at most
@@ -55,17 +53,10 @@ def _local_window(keys: list[str], order: list[str], start, end) -> Window:
     return (Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(start, end))
 
 
-def _block_summary(df: DataFrame, keys: list[str], cols: dict[str, Column]) -> DataFrame:
-    """One row per (key, block): ``cols`` evaluated at the block's last row."""
-    return (df.filter(F.col(_LOCAL_N) == F.col(_LOCAL_ROWS))
-              .select(*keys, BLOCK, *[c.alias(n) for n, c in cols.items()]))
-
-
-def _with_positions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def _last_in_block(keys: list[str], order: list[str]) -> Column:
+    """True on the last row of its (key, block) in order."""
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    whole = Window.partitionBy(*keys, BLOCK)
-    return (df.withColumn(_LOCAL_N, F.row_number().over(w))
-              .withColumn(_LOCAL_ROWS, F.count(F.lit(1)).over(whole)))
+    return F.lead(F.lit(True)).over(w).isNull()
 
 
 def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
@@ -85,12 +76,12 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
         raise ValueError(f"unknown aggregate {how!r}")
     v = F.lit(1) if value is None else value
     agg = _AGGS[how]
-    d = _with_positions(with_block(df, order[0], width), keys, order)
-    d = d.withColumn(_LOCAL, agg(v).over(_local_window(keys, order, Window.unboundedPreceding, 0)))
+    blocked = with_block(df, order[0], width)
+    d = blocked.withColumn(_LOCAL, agg(v).over(_local_window(keys, order, Window.unboundedPreceding, 0)))
     if exclusive_out:
         d = d.withColumn("_local_excl", agg(v).over(
             _local_window(keys, order, Window.unboundedPreceding, -1)))
-    summary = _block_summary(d, keys, {"_block_value": F.col(_LOCAL)})
+    summary = blocked.groupBy(*keys, BLOCK).agg(agg(v).alias("_block_value"))
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, BLOCK,
                              _CARRY_AGGS[how](F.col("_block_value")).over(earlier).alias(_CARRY))
@@ -108,46 +99,57 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
     result = joined.withColumn(out, combine(F.col(_LOCAL)))
     if exclusive_out:
         result = result.withColumn(exclusive_out, combine(F.col("_local_excl")))
-    return result.drop(BLOCK, _LOCAL, _LOCAL_N, _LOCAL_ROWS, _CARRY, "_local_excl")
+    return result.drop(BLOCK, _LOCAL, _CARRY, "_local_excl")
 
 
 def previous(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
              value: Column, out: str = "previous", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``out``: ``value`` on the key's previous row in order (null for the first)."""
     keys, order = _as_list(keys), _as_list(order)
-    d = _with_positions(with_block(df, order[0], width), keys, order)
+    blocked = with_block(df, order[0], width)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    d = d.withColumn(_LOCAL, F.lag(value).over(w)).withColumn("_here", value)
-    summary = _block_summary(d, keys, {"_last": F.col("_here")})
+    d = (blocked.withColumn(_LOCAL, F.lag(value).over(w))
+                .withColumn("_first", F.lag(F.lit(True)).over(w).isNull()))
+    summary = blocked.groupBy(*keys, BLOCK).agg(
+        F.max_by(value, F.struct(*[F.col(c) for c in order])).alias("_last"))
     carried = summary.select(*keys, BLOCK, F.lag("_last").over(
         Window.partitionBy(*keys).orderBy(BLOCK)).alias(_CARRY))
     joined = d.join(carried, on=[*keys, BLOCK], how="inner")
-    result = F.when(F.col(_LOCAL_N) == 1, F.col(_CARRY)).otherwise(F.col(_LOCAL))
-    return joined.withColumn(out, result).drop(
-        BLOCK, _LOCAL, _LOCAL_N, _LOCAL_ROWS, _CARRY, "_here")
+    result = F.when(F.col("_first"), F.col(_CARRY)).otherwise(F.col(_LOCAL))
+    return joined.withColumn(out, result).drop(BLOCK, _LOCAL, _CARRY, "_first")
 
 
 def recent(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
            value: Column, k: int, out: str = "recent", width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out``: the last ``k`` values of the key up to this row, oldest first."""
+    """Add ``out``: the non-null values among the key's last ``k`` rows up to this row, oldest first.
+
+    Values are carried wrapped in a one-field struct, so a row with a null
+    value still takes its place among the last ``k`` rows; nulls are dropped
+    only from the final list, as ``collect_list`` over a ``k``-row frame does.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
     keys, order = _as_list(keys), _as_list(order)
-    d = _with_positions(with_block(df, order[0], width), keys, order)
-    d = d.withColumn(_LOCAL, F.collect_list(value).over(_local_window(keys, order, -(k - 1), 0)))
+    d = with_block(df, order[0], width)
+    d = d.withColumn(_LOCAL, F.collect_list(F.struct(value.alias("v"))).over(
+        _local_window(keys, order, -(k - 1), 0)))
+
+    def values(wrapped: Column) -> Column:
+        return F.filter(F.transform(wrapped, lambda x: x["v"]), lambda x: x.isNotNull())
+
     if k == 1:
-        return d.withColumn(out, F.col(_LOCAL)).drop(BLOCK, _LOCAL, _LOCAL_N, _LOCAL_ROWS)
-    # The block's last k-1 values; a row needs at most k-1 values from before its
+        return d.withColumn(out, values(F.col(_LOCAL))).drop(BLOCK, _LOCAL)
+    # The block's last k-1 rows; a row needs at most k-1 rows from before its
     # block, and every earlier block holds at least one, so k-1 blocks suffice.
     d = d.withColumn("_tail", F.slice(F.col(_LOCAL), F.greatest(F.size(_LOCAL) - (k - 2), F.lit(1)), k - 1))
-    summary = _block_summary(d, keys, {"_tail": F.col("_tail")})
+    summary = (d.withColumn("_is_last", _last_in_block(keys, order))
+                .filter(F.col("_is_last")).select(*keys, BLOCK, "_tail"))
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(-(k - 1), -1)
     carried = summary.select(*keys, BLOCK, F.flatten(F.collect_list("_tail").over(earlier)).alias(_CARRY))
     joined = d.join(carried, on=[*keys, BLOCK], how="inner")
     both = F.concat(F.coalesce(F.col(_CARRY), F.array().cast(joined.schema[_LOCAL].dataType)), F.col(_LOCAL))
     last_k = F.slice(both, F.greatest(F.size(both) - (k - 1), F.lit(1)), k)
-    return joined.withColumn(out, last_k).drop(
-        BLOCK, _LOCAL, _LOCAL_N, _LOCAL_ROWS, _CARRY, "_tail")
+    return joined.withColumn(out, values(last_k)).drop(BLOCK, _LOCAL, _CARRY, "_tail")
 
 
 def positions(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],

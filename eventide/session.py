@@ -7,10 +7,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+# Streaming state (window counts, per-key state) grows with the data. RocksDB
+# keeps it on local disk with a bounded memory footprint, and changelog
+# checkpointing uploads only each batch's changes instead of whole snapshots.
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings every job relies on: UTC so that epoch-second times render the same
 # on every machine, AQE so that shuffle partitions coalesce and skewed joins
 # split at run time.
 SESSION_DEFAULTS = {
+    **STREAMING_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,6 +50,19 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def apply_streaming_defaults(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose another one.
+
+    Only the built-in default is replaced, so a provider set on purpose
+    stays. A query restarted from a checkpoint keeps the provider recorded
+    there.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+        for k, v in STREAMING_DEFAULTS.items():
+            spark.conf.set(k, v)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 

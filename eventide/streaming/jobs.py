@@ -224,12 +224,11 @@ def bitmap_visitors_job(log: DataFrame, folder: str, seed: int = VISITOR_SEED,
                         large: int = LARGE_CAP, small: int = SMALL_CAP) -> None:
     """Hourly occupied bitmap slots, kept up to date as views arrive (late ones included).
 
-    The state is the set of occupied (hour, bitmap, slot) entries, kept by
-    streaming deduplication; each batch therefore yields only newly occupied
-    slots. Their counts per hour are appended as increments, and the
-    cumulative counts of every touched hour are published, replacing that
-    hour's earlier row. Both are computed from batches up to this one, so a
-    replayed batch publishes the same numbers.
+    Streaming deduplication keeps the set of occupied (hour, bitmap, slot)
+    entries, so only a newly occupied slot passes it; the aggregation after
+    it keeps each hour's counts in state and, in update mode, emits the new
+    totals of the hours a batch touched. Each batch's totals replace that
+    hour's earlier row, so no batch reads the history of earlier ones.
     """
     views = log.filter(F.col("behavior") == VIEW)
     slot = decimal_slot(F.col("user_id"), seed, large)
@@ -237,24 +236,16 @@ def bitmap_visitors_job(log: DataFrame, folder: str, seed: int = VISITOR_SEED,
         F.struct(F.lit("large").alias("bitmap"), slot.alias("slot")),
         F.struct(F.lit("small").alias("bitmap"), slot.bitwiseAND(F.lit(small - 1)).alias("slot")))).alias("e"))
     occupied = entries.select("hour", "e.bitmap", "e.slot").dropDuplicates(["hour", "bitmap", "slot"])
-    increments = BatchTable(f"{folder}/increments")
+    totals = occupied.groupBy("hour").agg(
+        F.count(F.when(F.col("bitmap") == "large", 1)).alias("slots_large"),
+        F.count(F.when(F.col("bitmap") == "small", 1)).alias("slots_small"))
     published = BatchTable(f"{folder}/published")
-    schema = "hour BIGINT, slots_large BIGINT, slots_small BIGINT"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.groupBy("hour").agg(
-            F.count(F.when(F.col("bitmap") == "large", 1)).alias("slots_large"),
-            F.count(F.when(F.col("bitmap") == "small", 1)).alias("slots_small"))
-        increments.write(new, batch_id)
-        history = increments.read(spark, schema).filter(F.col("batch_id") <= batch_id)
-        touched = new.select("hour")
-        totals = history.join(touched, "hour", "left_semi").groupBy("hour").agg(
-            F.sum("slots_large").alias("slots_large"), F.sum("slots_small").alias("slots_small"))
-        published.write(totals.select(epoch_time(F.col("hour")).alias("window_start"),
-                                      "slots_large", "slots_small"), batch_id)
-
-    run_available_now(occupied, f"{folder}/checkpoint", each)
+        published.write(batch.select(epoch_time(F.col("hour")).alias("window_start"),
+                                     "slots_large", "slots_small"), batch_id)
+
+    run_available_now(totals, f"{folder}/checkpoint", each, output_mode="update")
 
 
 # --- the jobs over the raw tables -------------------------------------------

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.session import apply_streaming_defaults
+
 BATCH_COL = "batch_id"
 
 
@@ -53,6 +55,7 @@ def run_available_now(stream: DataFrame, checkpoint: str,
     Starting again with the same checkpoint resumes after the last committed
     batch, so a stopped job neither loses nor repeats input.
     """
+    apply_streaming_defaults(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode)
                     .option("checkpointLocation", checkpoint)
                     .trigger(availableNow=True))
