@@ -43,9 +43,16 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
 
 
 def with_block(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    """Add the block number ``floor(order_col / width)``."""
+    """Add the block number ``floor(order_col / width)``.
+
+    A ``_block`` column that an earlier scan kept (``keep_block=True``, same
+    order column and width) is reused: the rows are then still partitioned
+    by (key, block), and the next scan needs no new shuffle.
+    """
     if width < 1:
         raise ValueError("width must be at least 1")
+    if BLOCK in df.columns:
+        return df
     return df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
 
 
@@ -61,7 +68,8 @@ def _last_in_block(keys: list[str], order: list[str]) -> Column:
 
 def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
             how: str, value: Column | None = None, out: str = "running",
-            width: int = DEFAULT_WIDTH, exclusive_out: str | None = None) -> DataFrame:
+            width: int = DEFAULT_WIDTH, exclusive_out: str | None = None,
+            keep_block: bool = False) -> DataFrame:
     """Add ``out``: the ``how`` aggregate of ``value`` over the key's rows so far.
 
     ``how`` is ``sum``, ``count``, ``min`` or ``max``. ``min``/``max`` accept any
@@ -70,6 +78,7 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
     are skipped; ``count`` with no ``value`` counts rows (the 1-based position).
     ``exclusive_out`` names an optional second column holding the same
     aggregate over the earlier rows only (null or 0 before the first row).
+    ``keep_block`` keeps the ``_block`` column for a following scan.
     """
     keys, order = _as_list(keys), _as_list(order)
     if how not in _AGGS:
@@ -99,24 +108,32 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
     result = joined.withColumn(out, combine(F.col(_LOCAL)))
     if exclusive_out:
         result = result.withColumn(exclusive_out, combine(F.col("_local_excl")))
-    return result.drop(BLOCK, _LOCAL, _CARRY, "_local_excl")
+    result = result.drop(_LOCAL, _CARRY, "_local_excl")
+    return result if keep_block else result.drop(BLOCK)
 
 
 def previous(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
-             value: Column, out: str = "previous", width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out``: ``value`` on the key's previous row in order (null for the first)."""
+             value: Column, out: str = "previous", width: int = DEFAULT_WIDTH,
+             keep_block: bool = False) -> DataFrame:
+    """Add ``out``: ``value`` on the key's previous row in order (null for the first).
+
+    ``keep_block`` keeps the ``_block`` column for a following scan.
+    """
     keys, order = _as_list(keys), _as_list(order)
     blocked = with_block(df, order[0], width)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     d = (blocked.withColumn(_LOCAL, F.lag(value).over(w))
                 .withColumn("_first", F.lag(F.lit(True)).over(w).isNull()))
-    summary = blocked.groupBy(*keys, BLOCK).agg(
-        F.max_by(value, F.struct(*[F.col(c) for c in order])).alias("_last"))
+    # A single order column orders max_by directly, which keeps the
+    # aggregation buffer fixed-width and the aggregate hash-based.
+    last_by = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+    summary = blocked.groupBy(*keys, BLOCK).agg(F.max_by(value, last_by).alias("_last"))
     carried = summary.select(*keys, BLOCK, F.lag("_last").over(
         Window.partitionBy(*keys).orderBy(BLOCK)).alias(_CARRY))
     joined = d.join(carried, on=[*keys, BLOCK], how="inner")
     result = F.when(F.col("_first"), F.col(_CARRY)).otherwise(F.col(_LOCAL))
-    return joined.withColumn(out, result).drop(BLOCK, _LOCAL, _CARRY, "_first")
+    result = joined.withColumn(out, result).drop(_LOCAL, _CARRY, "_first")
+    return result if keep_block else result.drop(BLOCK)
 
 
 def recent(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],

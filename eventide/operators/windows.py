@@ -92,7 +92,8 @@ def gap_sessions(df: DataFrame, keys: str | Sequence[str], t: str, gap: int,
     width = width or max(gap * 64, 1)
     per_time = df.groupBy(*keys, F.col(t).alias("_t")).agg(
         *[c.alias(n) for n, c in partial.items()])
-    with_prev = scan.previous(per_time, keys, "_t", F.col("_t"), out="_prev", width=width)
+    with_prev = scan.previous(per_time, keys, "_t", F.col("_t"), out="_prev", width=width,
+                              keep_block=True)
     opening = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), F.col("_t"))
     started = scan.running(with_prev.withColumn("_open", opening), keys, "_t", "max",
                            value=F.col("_open"), out="session_start", width=width)

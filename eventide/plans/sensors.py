@@ -124,7 +124,8 @@ def running_min_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_previous_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading with the sensor's previous temperature and running minimum."""
     readings = sensor_readings(spark, base_dir)
-    with_prev = scan.previous(readings, "id", "line_no", F.col("temperature"), out="prev_temperature")
+    with_prev = scan.previous(readings, "id", "line_no", F.col("temperature"), out="prev_temperature",
+                              keep_block=True)
     return scan.running(with_prev, "id", "line_no", "min", value=F.col("temperature"),
                         out="running_min").select(*READING, "prev_temperature", "running_min")
 

@@ -72,3 +72,14 @@ def test_recent_matches_a_row_frame(rows, width):
 def test_positions_count_rows_in_order(rows):
     got = scan.positions(rows, "k", "t", out="got", width=2)
     _same(got, "got", rows.withColumn("want", F.row_number().over(Window.partitionBy("k").orderBy("t"))))
+
+
+@pytest.mark.parametrize("width", [1, 4])
+def test_chained_scans_share_blocks(rows, width):
+    prev = scan.previous(rows, "k", "t", F.col("v"), out="p", width=width, keep_block=True)
+    assert scan.BLOCK in prev.columns
+    got = scan.running(prev, "k", "t", "min", value=F.col("v"), out="got", width=width)
+    assert scan.BLOCK not in got.columns
+    w = Window.partitionBy("k").orderBy("t")
+    _same(got, "got", _plain(rows, F.min("v")))
+    _same(got.withColumn("got", F.col("p")), "got", rows.withColumn("want", F.lag("v").over(w)))
