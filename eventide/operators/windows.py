@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators import scan
+from eventide.session import ship_code_with_tasks
+
+ship_code_with_tasks()
 
 Merge = Callable[[Column], Column]
 
@@ -74,6 +79,62 @@ def count_windows(df: DataFrame, keys: str | Sequence[str], order: str | Sequenc
                    .filter(F.col("_rows") == n).drop("_rows"))
 
 
+def _numbered(df: DataFrame, keys: list[str], order: str | Sequence[str], n: int, width: int,
+              window_col: str) -> DataFrame:
+    pos = scan.positions(df, keys, order, out="_pos", width=width)
+    return pos.withColumn(window_col, ((F.col("_pos") - 1) / F.lit(n)).cast("long"))
+
+
+def fold_count_windows(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str], n: int,
+                       value: Column, fold: Callable[[Column, Column], Column], out: str = "folded",
+                       width: int = scan.DEFAULT_WIDTH, window_col: str = "window_no") -> DataFrame:
+    """Fold every complete block of ``n`` consecutive rows of a key, left to right.
+
+    The fold starts from the block's first ``value`` and applies
+    ``fold(acc, next_value)`` to each later value in order, so it need not be
+    commutative or associative; it must return the type of ``value``. A block
+    holds exactly ``n`` rows, so gathering one block in a group is bounded.
+    Returns the keys, ``window_no`` and ``out``; incomplete last blocks give
+    no row.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    numbered = _numbered(df, keys, order, n, width, window_col)
+    items = F.sort_array(F.collect_list(F.struct(F.col("_pos"), value.alias("v"))))
+    blocks = (numbered.groupBy(*keys, window_col).agg(items.alias("_items"))
+                      .filter(F.size("_items") == n))
+    values = F.transform("_items", lambda x: x["v"])
+    folded = F.aggregate(F.slice(values, 2, n - 1), F.element_at(values, 1), fold)
+    return blocks.select(*keys, window_col, folded.alias(out))
+
+
+def apply_count_windows(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str], n: int,
+                        fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType,
+                        width: int = scan.DEFAULT_WIDTH, window_col: str = "window_no") -> DataFrame:
+    """Call ``fn`` on every complete block of ``n`` consecutive rows of a key.
+
+    ``fn`` receives one block as a pandas DataFrame (the input columns plus
+    ``window_no``, rows in order) and returns rows of ``schema``; it may emit
+    any number of rows. Every call sees exactly ``n`` rows, so memory per call
+    is bounded. Prefer ``count_windows`` with built-in aggregates where they
+    express the result: they stay in the JVM.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    numbered = _numbered(df, keys, order, n, width, window_col)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    empty = pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        if len(block) < n:
+            return empty
+        return fn(block.sort_values("_pos").drop(columns="_pos").reset_index(drop=True))
+
+    return numbered.groupBy(*keys, window_col).applyInPandas(run, out_schema)
+
+
 def gap_sessions(df: DataFrame, keys: str | Sequence[str], t: str, gap: int,
                  partial: dict[str, Column], merge: dict[str, Merge],
                  width: int | None = None) -> DataFrame:

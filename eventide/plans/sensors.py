@@ -18,7 +18,8 @@ from eventide.functions.timeutil import epoch_time
 from eventide.operators import scan
 from eventide.operators.changelog import replacement_changelog, running_count_changelog
 from eventide.operators.upsert import declare_table, latest_per_key, upsert_table
-from eventide.operators.windows import count_windows, gap_sessions, sliding_aggregate, tumbling_start
+from eventide.operators.windows import (count_windows, fold_count_windows, gap_sessions, sliding_aggregate,
+                                        tumbling_start)
 from eventide.session import new_run_dir, table_path
 from eventide.sinks.tables import write_table
 from eventide.sources import sensor
@@ -144,6 +145,25 @@ def count_window_min_reading(spark: SparkSession, base_dir: str, n: int = 10) ->
     return blocks.select("id", "window_no", "ts", "temperature")
 
 
+def lower_with_last_ts(acc: Column, reading: Column) -> Column:
+    """Reduce step of two readings: the lower temperature, the later reading's ts."""
+    return F.struct(F.least(acc["temperature"], reading["temperature"]).alias("temperature"),
+                    reading["ts"].alias("ts"))
+
+
+def count_window_reduce_reading(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Per sensor, every block of ``n`` readings reduced in arrival order by ``lower_with_last_ts``.
+
+    The same result as ``count_window_min_reading``, computed through the
+    general fold hook of count windows, which accepts any order-dependent
+    reduce step written with column expressions.
+    """
+    value = F.struct("temperature", "ts")
+    blocks = fold_count_windows(sensor_readings(spark, base_dir), "id", "line_no", n, value,
+                                lower_with_last_ts, out="r")
+    return blocks.select("id", "window_no", F.col("r.ts").alias("ts"), F.col("r.temperature").alias("temperature"))
+
+
 def tumbling_min_reading(spark: SparkSession, base_dir: str, size: int = 15) -> DataFrame:
     """Per sensor and tumbling event-time window: lowest temperature, ts of the last-arrived reading."""
     r = sensor_readings(spark, base_dir)

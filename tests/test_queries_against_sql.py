@@ -34,6 +34,7 @@ BATCH = [
     (sensors.sensor_previous_value, sensors.SENSOR_PREVIOUS_VALUE_SQL),
     (sensors.sensor_recent_history, sensors.SENSOR_RECENT_HISTORY_SQL),
     (sensors.count_window_min_reading, sensors.COUNT_WINDOW_MIN_READING_SQL),
+    (sensors.count_window_reduce_reading, sensors.COUNT_WINDOW_MIN_READING_SQL),
     (sensors.tumbling_min_reading, sensors.TUMBLING_MIN_READING_SQL),
     (sensors.session_min_reading, sensors.SESSION_MIN_READING_SQL),
     (sensors.sliding_arrival_min, sensors.SLIDING_ARRIVAL_MIN_SQL),
