@@ -15,6 +15,8 @@ return the job's result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,17 +38,23 @@ from eventide.streaming.state import (count_window_cutter, previous_value_tracke
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor",
-                 starting_offsets: str = "earliest") -> DataFrame:
+                 starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Messages of ``topic`` from Kafka (needs the Kafka connector on the classpath).
 
     Offsets are tracked in the query checkpoint, so a restarted job continues
-    exactly after the last committed batch.
+    exactly after the last committed batch. ``max_offsets_per_trigger`` caps
+    the messages of one micro-batch, so a backlog (a first run from
+    ``earliest``) is taken in batches of a known size rather than all at once;
+    every message is still read.
     """
-    return (spark.readStream.format("kafka")
-                 .option("kafka.bootstrap.servers", bootstrap_servers)
-                 .option("subscribe", topic)
-                 .option("startingOffsets", starting_offsets)
-                 .load())
+    reader = (spark.readStream.format("kafka")
+                   .option("kafka.bootstrap.servers", bootstrap_servers)
+                   .option("subscribe", topic)
+                   .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
 
 
 # --- ingestion -------------------------------------------------------------
@@ -204,11 +212,14 @@ def sensor_count_index_job(lines: DataFrame, folder: str) -> None:
     run_available_now(counts, f"{folder}/checkpoint", each, output_mode="update")
 
 
-def sensor_temp_upsert_job(lines: DataFrame, table: str, folder: str) -> None:
+def sensor_temp_upsert_job(lines: DataFrame, table: str, folder: str,
+                           also: Callable[[DataFrame, int], None] | None = None) -> None:
     """After every batch, upsert each sensor's newest reading into ``table``.
 
     Replaying a batch upserts the same values again, which leaves the table
-    unchanged.
+    unchanged. ``also`` receives each batch's (id, temp) rows as well, for
+    example ``sinks.jdbc.jdbc_batch_writer(url, "sensor_temp")`` to keep a
+    relational copy.
     """
     readings = _readings(lines)
 
@@ -216,6 +227,8 @@ def sensor_temp_upsert_job(lines: DataFrame, table: str, folder: str) -> None:
         latest = batch.groupBy("id").agg(F.max_by("temperature", "line_no").alias("temp"))
         merged = merge_replacing(batch.sparkSession.table(table), latest, ["id"])
         replace_table_contents(batch.sparkSession, table, merged)
+        if also is not None:
+            also(latest, batch_id)
 
     run_available_now(readings, f"{folder}/checkpoint", each)
 
