@@ -23,18 +23,18 @@ from pyspark.sql import types as T
 
 from eventide.functions.hashing import decimal_slot
 from eventide.functions.timeutil import epoch_time, floor_to
+from eventide.operators import scan
 from eventide.operators.upsert import declare_table, merge_replacing, replace_table_contents
 from eventide.plans.hot_items import VIEW
-from eventide.plans.sensors import CSV_RECORDS_SQL
+from eventide.plans.sensors import CSV_RECORDS_SQL, running_min_rows
 from eventide.plans.traffic import LARGE_CAP, SMALL_CAP, VISITOR_SEED
 from eventide.session import new_run_dir, table_path
 from eventide.sinks.index import documents
 from eventide.sources import sensor
 from eventide.sources.tables import stream_table
 from eventide.sources.text import words
-from eventide.streaming.runner import BatchTable, run_available_now
-from eventide.streaming.state import (count_window_cutter, previous_value_tracker, restore_nan,
-                                      running_min_tracker)
+from eventide.streaming.runner import BatchTable, KeyedStateTable, run_available_now
+from eventide.streaming.state import OrderError, count_window_cutter, restore_nan
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor",
@@ -106,14 +106,79 @@ def _keyed_state_job(stream: DataFrame, key: str, fn_schema, folder: str, finish
     run_available_now(out, f"{folder}/checkpoint", each)
 
 
+def _check_rising(batch: DataFrame, prev: DataFrame, key: str, order: str) -> None:
+    """Fail when a key's arriving rows do not come after its rows of earlier batches."""
+    stale = (batch.join(prev.select(key, "last"), key)
+                  .filter(F.col(order) <= F.col("last")).select(key, order, "last").limit(1).collect())
+    if stale:
+        k, value, last = stale[0]
+        raise OrderError(f"{order} {value} of key {k!r} does not rise past {last}")
+
+
+_RUNNING_MIN_STATE = "id STRING, last BIGINT, low STRUCT<temperature: DOUBLE, line_no: BIGINT, ts: BIGINT>"
+
+
 def running_min_job(lines: DataFrame, folder: str) -> None:
-    """One row per arriving reading with the sensor's lowest reading so far."""
-    _keyed_state_job(_readings(lines), "id", running_min_tracker("id"), folder)
+    """One row per arriving reading with the sensor's lowest reading so far.
+
+    Each micro-batch is scanned with the balanced keyed scan of the batch job,
+    so a hot sensor's rows are spread over tasks; the lowest reading of
+    earlier batches comes from a per-sensor state table and is combined with
+    ``least``.
+    """
+    table = BatchTable(f"{folder}/result")
+    state = KeyedStateTable(f"{folder}/state", _RUNNING_MIN_STATE)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        prev = state.read(batch.sparkSession, batch_id)
+        _check_rising(batch, prev, "id", "line_no")
+        carried = running_min_rows(batch).join(prev.select("id", F.col("low").alias("_carry")), "id", "left")
+        low = F.least(F.col("_carry"), F.col("_min"))
+        table.write(carried.select("line_no", "id", low.alias("_low")).select(
+            "line_no", "id", F.col("_low.ts").alias("ts"), F.col("_low.temperature").alias("temperature")),
+            batch_id)
+        summary = batch.groupBy("id").agg(F.max("line_no").alias("last"),
+                                          F.min(F.struct("temperature", "line_no", "ts")).alias("low"))
+        merged = prev.alias("p").join(summary.alias("s"), "id", "full")
+        state.write(merged.select("id", F.greatest("p.last", "s.last").alias("last"),
+                                  F.least("p.low", "s.low").alias("low")), batch_id)
+
+    run_available_now(_readings(lines), f"{folder}/checkpoint", each)
+
+
+_PREVIOUS_STATE = "id STRING, last BIGINT, prev DOUBLE, low DOUBLE"
 
 
 def previous_value_job(lines: DataFrame, folder: str) -> None:
-    """Each arriving reading with the sensor's previous temperature and running minimum."""
-    _keyed_state_job(_readings(lines), "id", previous_value_tracker("id"), folder)
+    """Each arriving reading with the sensor's previous temperature and running minimum.
+
+    Within a micro-batch both come from the balanced keyed scans; a sensor's
+    first reading in the batch takes its previous temperature, and every
+    reading its earlier minimum, from the per-sensor state table.
+    """
+    table = BatchTable(f"{folder}/result")
+    state = KeyedStateTable(f"{folder}/state", _PREVIOUS_STATE)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        prev = state.read(batch.sparkSession, batch_id)
+        _check_rising(batch, prev, "id", "line_no")
+        summary = batch.groupBy("id").agg(
+            F.min("line_no").alias("first"), F.max("line_no").alias("last"),
+            F.max_by("temperature", "line_no").alias("prev"), F.min("temperature").alias("low"))
+        local = scan.previous(batch, "id", "line_no", F.col("temperature"), out="_p", keep_block=True)
+        local = scan.running(local, "id", "line_no", "min", value=F.col("temperature"), out="_m")
+        joined = (local.join(summary.select("id", "first"), "id")
+                       .join(prev.select("id", F.col("prev").alias("_state_prev"),
+                                         F.col("low").alias("_state_low")), "id", "left"))
+        prev_t = F.when(F.col("line_no") == F.col("first"), F.col("_state_prev")).otherwise(F.col("_p"))
+        table.write(joined.select("line_no", "id", "ts", "temperature", prev_t.alias("prev_temperature"),
+                                  F.least("_state_low", "_m").alias("running_min")), batch_id)
+        merged = prev.alias("p").join(summary.alias("s"), "id", "full")
+        state.write(merged.select("id", F.greatest("p.last", "s.last").alias("last"),
+                                  F.coalesce("s.prev", "p.prev").alias("prev"),
+                                  F.least("p.low", "s.low").alias("low")), batch_id)
+
+    run_available_now(_readings(lines), f"{folder}/checkpoint", each)
 
 
 def count_window_job(lines: DataFrame, folder: str, n: int = 10) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.session import apply_streaming_defaults
@@ -68,3 +69,40 @@ def run_available_now(stream: DataFrame, checkpoint: str,
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
     return query
+
+
+class KeyedStateTable:
+    """Per-key state carried from one micro-batch to the next, as a small table.
+
+    Batch ``b`` reads the state written by batch ``b - 1`` and writes its own.
+    The two live versions go to alternating folders (``<path>/0``, ``<path>/1``),
+    each stamped with the batch that wrote it. A batch replayed after a
+    failure therefore still finds its predecessor's state intact, and writes
+    the same new state again. The table holds one row per key (or a few), not
+    the key's history.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{batch_id % 2}"
+
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state left by batch ``batch_id - 1`` (empty before the first batch)."""
+        empty = spark.createDataFrame([], self.schema)
+        if batch_id == 0:
+            return empty
+        try:
+            prev = spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(self._folder(batch_id - 1))
+        except AnalysisException:
+            return empty
+        stamps = [r[0] for r in prev.select(BATCH_COL).distinct().limit(2).collect()]
+        if stamps and stamps != [batch_id - 1]:
+            raise RuntimeError(f"state for batch {batch_id} expected from batch {batch_id - 1}, found {stamps}")
+        return prev.drop(BATCH_COL)
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        state.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            self._folder(batch_id))
