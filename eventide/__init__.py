@@ -13,7 +13,7 @@ Layout:
 - ``operators`` reusable DataFrame operators (ranking, windows, keyed scans,
                 changelogs, bitmaps, upserts)
 - ``plans``     the named jobs, each ``(spark, base_dir) -> DataFrame``
-- ``streaming`` continuous versions of the jobs (state functions, runners)
+- ``streaming`` continuous versions of the jobs (per-batch state tables, runners)
 - ``sinks``     table, search-index and JDBC writers
 """
 

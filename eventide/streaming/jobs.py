@@ -19,7 +19,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.hashing import decimal_slot
 from eventide.functions.timeutil import epoch_time, floor_to
@@ -33,8 +32,7 @@ from eventide.sinks.index import documents
 from eventide.sources import sensor
 from eventide.sources.tables import stream_table
 from eventide.sources.text import words
-from eventide.streaming.runner import BatchTable, KeyedStateTable, run_available_now
-from eventide.streaming.state import OrderError, count_window_cutter, restore_nan
+from eventide.streaming.runner import BatchTable, KeyedStateTable, OrderError, run_available_now
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor",
@@ -94,18 +92,6 @@ def _readings(lines: DataFrame) -> DataFrame:
     return sensor.accepted(sensor.parse_lines(lines.select("line_no", "line")))
 
 
-def _keyed_state_job(stream: DataFrame, key: str, fn_schema, folder: str, finish=None) -> None:
-    fn, out_schema, state_schema = fn_schema
-    out = stream.groupBy(key).applyInPandasWithState(fn, out_schema, state_schema, "append", "NoTimeout")
-    table = BatchTable(f"{folder}/result")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = restore_nan(batch)
-        table.write(finish(rows) if finish else rows, batch_id)
-
-    run_available_now(out, f"{folder}/checkpoint", each)
-
-
 def _check_rising(batch: DataFrame, prev: DataFrame, key: str, order: str) -> None:
     """Fail when a key's arriving rows do not come after its rows of earlier batches."""
     stale = (batch.join(prev.select(key, "last"), key)
@@ -181,30 +167,64 @@ def previous_value_job(lines: DataFrame, folder: str) -> None:
     run_available_now(_readings(lines), f"{folder}/checkpoint", each)
 
 
+def count_window_stream_job(stream: DataFrame, folder: str, key: str, order: str, columns: str, n: int,
+                            finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Cut each key's arriving rows, in order, into consecutive blocks of ``n``.
+
+    ``columns`` is the DDL of the carried columns (key and order included).
+    Each micro-batch adds the key's pending rows of earlier batches (fewer
+    than ``n``) to its own rows, numbers them with the balanced positions
+    scan, passes the rows of completed blocks, with their ``window_no``, to
+    ``finish``, and keeps the rest pending. A per-key counter table numbers
+    blocks across batches. An unfinished block is never emitted.
+    """
+    names = [c.strip().split()[0] for c in columns.split(",")]
+    table = BatchTable(f"{folder}/result")
+    counters = KeyedStateTable(f"{folder}/counters", f"{key} STRING, last BIGINT, windows BIGINT")
+    pending = KeyedStateTable(f"{folder}/pending", columns)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev, held = counters.read(spark, batch_id), pending.read(spark, batch_id)
+        _check_rising(batch, prev, key, order)
+        rows = batch.select(*names).unionByName(held)
+        totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.max(order).alias("_last"))
+        numbered = (scan.positions(rows, key, order, out="_pos")
+                    .join(totals, key).join(prev.select(key, "windows"), key, "left"))
+        in_full = F.col("_pos") <= (F.col("_rows") / F.lit(n)).cast("long") * F.lit(n)
+        window_no = F.coalesce(F.col("windows"), F.lit(0)) + ((F.col("_pos") - 1) / F.lit(n)).cast("long")
+        table.write(finish(numbered.filter(in_full).select(*names, window_no.alias("window_no"))), batch_id)
+        pending.write(numbered.filter(~in_full).select(*names), batch_id)
+        merged = prev.alias("p").join(totals.alias("t"), key, "full")
+        counters.write(merged.select(
+            key, F.greatest("p.last", "t._last").alias("last"),
+            (F.coalesce(F.col("p.windows"), F.lit(0))
+             + F.coalesce((F.col("t._rows") / F.lit(n)).cast("long"), F.lit(0))).alias("windows")), batch_id)
+
+    run_available_now(stream, f"{folder}/checkpoint", each)
+
+
 def count_window_job(lines: DataFrame, folder: str, n: int = 10) -> None:
     """Per sensor, blocks of ``n`` readings: lowest temperature and last reading's ts."""
-    cutter = count_window_cutter("id", "line_no", [("line_no", T.LongType()), ("ts", T.LongType()),
-                                                   ("temperature", T.DoubleType())], n)
-
     def finish(rows: DataFrame) -> DataFrame:
         return rows.groupBy("id", "window_no").agg(
             F.max_by("ts", "line_no").alias("ts"), F.min("temperature").alias("temperature"))
 
-    _keyed_state_job(_readings(lines), "id", cutter, folder, finish)
+    count_window_stream_job(_readings(lines), folder, "id", "line_no",
+                            "id STRING, line_no BIGINT, ts BIGINT, temperature DOUBLE", n, finish)
 
 
 def score_window_job(scores: DataFrame, folder: str, n: int = 5) -> None:
     """Per student, blocks of ``n`` scores: last subject, total and mean."""
-    valid = scores.filter(F.col("score").isNotNull()).select("student", "seq", "subject", "score")
-    cutter = count_window_cutter("student", "seq", [("seq", T.LongType()), ("subject", T.StringType()),
-                                                    ("score", T.IntegerType())], n)
+    valid = scores.filter(F.col("score").isNotNull())
 
     def finish(rows: DataFrame) -> DataFrame:
         return rows.groupBy("student", "window_no").agg(
             F.max_by("subject", "seq").alias("last_subject"), F.sum("score").cast("long").alias("total")
         ).withColumn("mean", F.col("total") / F.lit(n))
 
-    _keyed_state_job(valid, "student", cutter, folder, finish)
+    count_window_stream_job(valid, folder, "student", "seq",
+                            "student STRING, seq BIGINT, subject STRING, score INT", n, finish)
 
 
 # --- event-time windows ----------------------------------------------------

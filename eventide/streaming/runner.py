@@ -14,6 +14,10 @@ from eventide.session import apply_streaming_defaults
 BATCH_COL = "batch_id"
 
 
+class OrderError(ValueError):
+    """A key's rows arrived with an order value that does not rise past its earlier rows."""
+
+
 class BatchTable:
     """A table written once per micro-batch, one folder per batch id.
 

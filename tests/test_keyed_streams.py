@@ -75,3 +75,17 @@ def test_previous_value_stream_over_batches(spark, tmp_path):
                         .alias("running_min"))
     cols = ["line_no", "id", "ts", "temperature", "prev_temperature", "running_min"]
     assert _norm(got.select(*cols).collect()) == _norm(want.collect())
+
+
+def test_count_window_stream_over_batches(spark, tmp_path):
+    from eventide.streaming.jobs import count_window_job
+
+    got, rows = _run(spark, lambda stream, folder: count_window_job(stream, folder, n=7), tmp_path)
+    order = Window.partitionBy("id").orderBy("line_no")
+    numbered = rows.withColumn("window_no", ((F.row_number().over(order) - 1) / 7).cast("long"))
+    want = (numbered.groupBy("id", "window_no")
+                    .agg(F.count(F.lit(1)).alias("c"), F.max_by("ts", "line_no").alias("ts"),
+                         F.min("temperature").alias("temperature"))
+                    .filter("c = 7").drop("c"))
+    cols = ["id", "window_no", "ts", "temperature"]
+    assert _norm(got.select(*cols).collect()) == _norm(want.select(*cols).collect())
