@@ -32,7 +32,7 @@ from eventide.sinks.index import documents
 from eventide.sources import sensor
 from eventide.sources.tables import stream_table
 from eventide.sources.text import words
-from eventide.streaming.runner import BatchTable, KeyedStateTable, OrderError, run_available_now
+from eventide.streaming.runner import BatchTable, KeyedStateTable, OrderError, persisted, run_available_now
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor",
@@ -115,6 +115,7 @@ def running_min_job(lines: DataFrame, folder: str) -> None:
     table = BatchTable(f"{folder}/result")
     state = KeyedStateTable(f"{folder}/state", _RUNNING_MIN_STATE)
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = state.read(batch.sparkSession, batch_id)
         _check_rising(batch, prev, "id", "line_no")
@@ -145,6 +146,7 @@ def previous_value_job(lines: DataFrame, folder: str) -> None:
     table = BatchTable(f"{folder}/result")
     state = KeyedStateTable(f"{folder}/state", _PREVIOUS_STATE)
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = state.read(batch.sparkSession, batch_id)
         _check_rising(batch, prev, "id", "line_no")
@@ -183,6 +185,7 @@ def count_window_stream_job(stream: DataFrame, folder: str, key: str, order: str
     counters = KeyedStateTable(f"{folder}/counters", f"{key} STRING, last BIGINT, windows BIGINT")
     pending = KeyedStateTable(f"{folder}/pending", columns)
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev, held = counters.read(spark, batch_id), pending.read(spark, batch_id)

@@ -110,3 +110,19 @@ class KeyedStateTable:
     def write(self, state: DataFrame, batch_id: int) -> None:
         state.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             self._folder(batch_id))
+
+
+def persisted(each_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` function so that the batch is read and parsed once.
+
+    Functions that run several actions over a batch would otherwise read it
+    from the source again for each one. The cache spills to disk when a
+    batch does not fit in memory, and it is released after the batch.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            each_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
