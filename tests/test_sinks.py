@@ -24,6 +24,7 @@ def test_jdbc_batch_writer_tags_rows_with_their_batch(spark, monkeypatch):
         seen.append((sorted(tuple(r) for r in df.collect()), url, table, mode, connections))
 
     monkeypatch.setattr(jdbc, "write_jdbc", record)
+    # The URL and user are made up for the test; nothing connects to them.
     write = jdbc.jdbc_batch_writer("jdbc:example://db/test", "sensor_temp", {"user": "u"}, connections=2)
     write(spark.createDataFrame([("s1", 1.5)], "id string, temp double"), 7)
     assert seen == [([("s1", 1.5, 7)], "jdbc:example://db/test", "sensor_temp", "append", 2)]
