@@ -7,11 +7,12 @@ rows and count again. Arrival order is ``seq``.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import scan
-from eventide.operators.windows import count_windows
+from eventide.operators.windows import apply_count_windows, count_windows
 from eventide.sources.tables import read_table
 
 
@@ -50,6 +51,29 @@ def class_window_truncated_mean(spark: SparkSession, base_dir: str, n: int = 2)
     return blocks.select("class_name", "window_no", "mean")
 
 
+def truncated_block_mean(block: pd.DataFrame) -> pd.DataFrame:
+    """One block of a class's entries reduced to its integer mean, truncated toward zero."""
+    total, n = int(block["score"].sum()), len(block)
+    quotient = abs(total) // n
+    mean = float(-quotient if total < 0 else quotient)
+    return pd.DataFrame({"class_name": [block["class_name"].iloc[0]],
+                         "window_no": [int(block["window_no"].iloc[0])], "mean": [mean]})
+
+
+def class_window_truncated_mean_process(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
+    """``class_window_truncated_mean`` through the per-block function hook of count windows.
+
+    Each complete block of ``n`` entries is handed to ``truncated_block_mean``
+    as a pandas DataFrame, the way a caller plugs in logic that built-in
+    aggregates cannot express. The built-in version is faster; this one
+    checks the hook on the real tables.
+    """
+    scores = (read_table(spark, base_dir, "class_scores").filter(F.col("score").isNotNull())
+              .select("class_name", "seq", "score"))
+    return apply_count_windows(scores, "class_name", "seq", n, truncated_block_mean,
+                               "class_name STRING, window_no BIGINT, mean DOUBLE")
+
+
 def score_window_summary(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Per student, every block of ``n`` scores: last subject, total and mean."""
     scores = read_table(spark, base_dir, "subject_scores").filter(F.col("score").isNotNull())

@@ -22,6 +22,7 @@ BATCH = [
     (scores.score_window_summary, scores.SCORE_WINDOW_SUMMARY_SQL),
     (scores.class_window_mean, scores.CLASS_WINDOW_MEAN_SQL),
     (scores.class_window_truncated_mean, scores.CLASS_WINDOW_TRUNCATED_MEAN_SQL),
+    (scores.class_window_truncated_mean_process, scores.CLASS_WINDOW_TRUNCATED_MEAN_SQL),
     (scores.class_running_total, scores.CLASS_RUNNING_TOTAL_SQL),
     (scores.student_score_totals, scores.STUDENT_SCORE_TOTALS_SQL),
     (scores.student_latest_scores, scores.STUDENT_LATEST_SCORES_SQL),
