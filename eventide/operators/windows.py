@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,23 +117,56 @@ def apply_count_windows(df: DataFrame, keys: str | Sequence[str], order: str | S
 
     ``fn`` receives one block as a pandas DataFrame (the input columns plus
     ``window_no``, rows in order) and returns rows of ``schema``; it may emit
-    any number of rows. Every call sees exactly ``n`` rows, so memory per call
-    is bounded. Prefer ``count_windows`` with built-in aggregates where they
-    express the result: they stay in the JVM.
+    any number of rows. Rows are hash-partitioned by (key, block) and sorted
+    within partitions, so each Arrow batch holds whole blocks one after
+    another. The blocks of a batch are cut apart in Python, and only a block
+    that runs past the batch end is held for the next one. Memory per task
+    is one batch plus one block, and there is no round trip per block.
+    Prefer ``count_windows`` with built-in aggregates where they express the
+    result: they stay in the JVM.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     keys = [keys] if isinstance(keys, str) else list(keys)
+    group = [*keys, window_col]
     numbered = _numbered(df, keys, order, n, width, window_col)
+    arranged = numbered.repartition(*group).sortWithinPartitions(*group, "_pos")
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    empty = pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
 
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        if len(block) < n:
-            return empty
-        return fn(block.sort_values("_pos").drop(columns="_pos").reset_index(drop=True))
-
-    return numbered.groupBy(*keys, window_col).applyInPandas(run, out_schema)
+    def blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        # Rows arrive sorted by block, so a block starts wherever a group column changes.
+        if rows.empty:
+            return
+        starts = np.zeros(len(rows), dtype=bool)
+        starts[0] = True
+        for c in group:
+            values = rows[c].to_numpy()
+            starts[1:] |= values[1:] != values[:-1]
+        first = np.flatnonzero(starts)
+        body = rows.drop(columns="_pos")
+        for a, b in zip(first, np.append(first[1:], len(rows))):
+            if b - a == n:
+                yield fn(body.iloc[a:b].reset_index(drop=True))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for rows in batches:
+            if held is not None:
+                rows = pd.concat([held, rows], ignore_index=True)
+            if rows.empty:
+                continue
+            last = rows.iloc[-1]
+            same = np.logical_and.reduce([rows[c].to_numpy() == last[c] for c in group])
+            held = rows[same]
+            done = list(blocks(rows[~same]))
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if held is not None:
+            done = list(blocks(held))
+            if done:
+                yield pd.concat(done, ignore_index=True)
+
+    return arranged.mapInPandas(run, out_schema)
 
 
 def gap_sessions(df: DataFrame, keys: str | Sequence[str], t: str, gap: int,

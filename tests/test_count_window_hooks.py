@@ -55,3 +55,21 @@ def test_pandas_function_sees_each_complete_block_in_order(spark):
                               "k string, window_no long, rows int, first_last long", width=4).collect()
     want = {(k, w, n, vals[-1] - vals[0]) for k, w, vals in _blocks(n)}
     assert {tuple(r) for r in got} == want
+
+
+def test_pandas_function_gets_whole_blocks_across_arrow_batches(spark):
+    df = spark.createDataFrame(ROWS, "k string, t long, v long").repartition(2)
+    n = 4
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        got = apply_count_windows(
+            df, "k", "t", n,
+            lambda block: pd.DataFrame({"k": [block["k"].iloc[0]], "window_no": [int(block["window_no"].iloc[0])],
+                                        "values": [",".join(str(v) for v in block["v"])]}),
+            "k string, window_no long, values string").collect()
+    finally:
+        spark.conf.set(key, before)
+    want = {(k, w, ",".join(str(v) for v in vals)) for k, w, vals in _blocks(n)}
+    assert {tuple(r) for r in got} == want
