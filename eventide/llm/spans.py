@@ -86,13 +86,17 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def byte_codes(self, lower: bool = False) -> np.ndarray:
+    @staticmethod
+    def codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
         """A 64-bit code for every byte; with ``lower``, A-Z count as a-z."""
         codes = _BYTE_CODES
         if lower:
             codes = codes.copy()
             codes[65:91] = codes[97:123]
-        return codes[self.data]
+        return codes[data]
+
+    def byte_codes(self, lower: bool = False) -> np.ndarray:
+        return self.codes(self.data, lower)
 
     def pieces(self, separates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends and text numbers of the maximal runs of bytes that don't separate."""
