@@ -33,11 +33,12 @@ REPLY = "home int, docs binary, marks binary"
 def bucket_count(docs: DataFrame) -> int:
     """How many buckets keys and documents are dealt to.
 
-    Eight per shuffle partition, rounded up to a prime so that regular ids
-    spread evenly. The shuffle partitions are set to suit the data, and the
-    buckets follow them.
+    One per shuffle partition, rounded up to a prime so that regular ids spread
+    evenly. The shuffle partitions are set to suit the data, and the buckets
+    follow them. Every bucket may reply to every home, so more buckets would
+    mean many more and smaller replies.
     """
-    n = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while any(n % d == 0 for d in range(2, int(n ** 0.5) + 1)):
         n += 1
     return n
@@ -135,16 +136,28 @@ def answer(requests: DataFrame, buckets: int, anyone: bool) -> DataFrame:
 
 
 def with_replies(texts: DataFrame, replies: DataFrame, run: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-                 schema: str) -> DataFrame:
-    """Bring replies to their documents: ``run`` gets a home's documents, and the ids and marks of its replies.
+                 schema: str, block: int = 4_000_000) -> DataFrame:
+    """Bring replies to their documents: ``run`` gets documents, and the ids and marks of their replies.
 
-    The documents come sorted by id and text, so that a place counted from the
-    first row of an id means the same each time, even if rows repeat an id.
+    A home's documents are handed over in blocks of about ``block`` bytes, sorted
+    by id and text. All rows of an id come in one block, so that a place counted
+    from the first row of an id means the same each time.
     """
 
     def one(left: pa.Table, right: pa.Table) -> pa.Table:
         left = left.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return run(left, joined(right["docs"], np.int64), joined(right["marks"], np.uint32))
+        docs, marks = joined(right["docs"], np.int64), joined(right["marks"], np.uint32)
+        order = np.argsort(docs, kind="stable")
+        docs, marks = docs[order], marks[order]
+        ids = left["doc_id"].to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.binary_length(left["text"]), 0).to_numpy().astype(np.int64))
+        part = ends[np.searchsorted(ids, ids)] // block if len(ids) else ids
+        cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(ids)) if len(ids) else [0, 0]
+        done = []
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            low, high = (np.searchsorted(docs, ids[start]), np.searchsorted(docs, ids[end - 1], "right")) if end else (0, 0)
+            done.append(run(left.slice(start, end - start), docs[low:high], marks[low:high]))
+        return pa.concat_tables(done)
 
     return texts.groupBy("home").cogroup(replies.groupBy("home")).applyInArrow(one, schema)
 
