@@ -52,6 +52,12 @@ def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
 
 
+def gapped_hash(sums: np.ndarray, starts: np.ndarray, gaps: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """range_hash of the codes in [start, end) if the one at ``gap`` weren't there."""
+    around = sums[gaps] - sums[starts] + (sums[ends] - sums[gaps + 1]) * np.uint64(_BASE_INVERSE)
+    return mix(around * _power_table(_BASE_INVERSE, len(sums))[starts])
+
+
 def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
     """``pick`` over every ``width`` consecutive values; width - 1 fewer results than values."""
     if len(values) < width:
