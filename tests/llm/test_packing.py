@@ -11,6 +11,16 @@ import tokenizers
 from eventide.llm.packing import pack_documents, plan_sequences, token_pieces
 
 
+def _best_fit(lengths, capacity):
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        fits = [r for r in rooms if r >= n]
+        if fits:
+            rooms.remove(min(fits))
+        rooms.append((min(fits) if fits else capacity) - n)
+    return len(rooms)
+
+
 def test_packed_pieces_restore_all_tokens(make_docs, prose):
     rows = [*prose, (700, "  x   y　 z  \r\n\n 12 'tis it's <|endoftext|> \U0001f600 " * 30), (701, "a" * 3000), (None, "lost id")]
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -31,7 +41,7 @@ def test_packed_pieces_restore_all_tokens(make_docs, prose):
             places.sort()
             assert [o for o, _ in places] == np.cumsum([0, *(n for _, n in places[:-1])]).tolist()
             assert sum(n for _, n in places) <= capacity
-        assert len(sequences) <= -(-sum(map(len, want.values())) // capacity) + 1
+        assert len(sequences) <= _best_fit([r.length for r in got], capacity)
     assert pack_documents(make_docs([])).count() == 0
 
 
