@@ -53,8 +53,9 @@ def ngram_log_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["slot", "n", "n_trusted"])
 
-    marked = (docs.select("doc_id", "text")
-              .join(trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+    # Merged at every size: the list of trusted documents grows with the corpus.
+    listed = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct().hint("merge")
+    marked = (docs.select("doc_id", "text").join(listed, "doc_id", "left")
               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     rows = (marked.mapInArrow(count, "slot long, n long, n_trusted long")
             .groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).toArrow())
