@@ -120,7 +120,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
             lines = _Lines(block.column("text"))
             line, _, key = _halves(lines, min_words)
             doc, key = distinct(lines.owner[line], key)
-            if (asked := matches.request(block.column("doc_id").to_numpy()[doc], key, key, buckets, anyone=True)) is not None:
+            if (asked := matches.request(block.column("doc_id").to_numpy()[doc], key, None, buckets)) is not None:
                 yield asked
 
     def vary(table: pa.Table, _, shared: np.ndarray) -> pa.Table:

@@ -36,9 +36,10 @@ def bucket_count(docs: DataFrame) -> int:
     One per shuffle partition, rounded up to a prime so that regular ids spread
     evenly. The shuffle partitions are set to suit the data, and the buckets
     follow them. Every bucket may reply to every home, so more buckets would
-    mean many more and smaller replies.
+    mean many more and smaller replies. At least 128 keep a bucket small where
+    few partitions hold much text each.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(128, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     while any(n % d == 0 for d in range(2, int(n ** 0.5) + 1)):
         n += 1
     return n
@@ -70,17 +71,20 @@ def key_type(anyone: bool) -> type:
     return np.uint32 if anyone else np.uint64
 
 
-def request(docs: np.ndarray, keys: np.ndarray, marks: np.ndarray, buckets: int, anyone: bool) -> pa.RecordBatch | None:
+def request(docs: np.ndarray, keys: np.ndarray, marks: np.ndarray | None, buckets: int) -> pa.RecordBatch | None:
     """Ask which of a block's (document, key) entries other documents have too.
 
-    marks: 32-bit values that the reply returns for the entries found. With
-    ``anyone``, entries are found if any other document has the key, else only
-    if a document with a smaller id has it.
+    marks: 32-bit values that the reply returns for the entries found, which are
+    those whose key a document with a smaller id has. Without marks, entries are
+    found if any other document has the key, and the lower half of the key
+    returns.
     """
+    anyone = marks is None
     if not len(keys):
         return None
     order = np.lexsort((docs, keys))
-    docs, keys, marks = docs[order], keys[order], marks[order]
+    docs, keys = docs[order], keys[order]
+    marks = (keys if anyone else marks[order]).astype(np.uint32)
     group = np.cumsum(np.append(True, keys[1:] != keys[:-1])) - 1
     starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     lowest, highest = docs[starts][group], docs[np.append(starts[1:], len(docs)) - 1][group]
@@ -97,7 +101,7 @@ def request(docs: np.ndarray, keys: np.ndarray, marks: np.ndarray, buckets: int,
         columns[1] += [flag] * len(used)
         columns[2] += _pack(docs[take], cuts)
         columns[3] += _pack(keys[take].astype(key_type(anyone)), cuts) if not flag else [b""] * len(used)
-        columns[4] += _pack(marks[take].astype(np.uint32), cuts)
+        columns[4] += _pack(marks[take], cuts) if flag or not anyone else [b""] * len(used)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, REQUEST_ARROW, strict=True)], schema=REQUEST_ARROW)
 
 
@@ -121,7 +125,8 @@ def answer(requests: DataFrame, buckets: int, anyone: bool) -> DataFrame:
         known = table.filter(table["known"])
         found = [(joined(known["docs"], np.int64), joined(known["marks"], np.uint32))]
         asked = table.filter(pc.invert(table["known"]))
-        docs, keys, marks = joined(asked["docs"], np.int64), joined(asked["keys"], key_type(anyone)), joined(asked["marks"], np.uint32)
+        docs, keys = joined(asked["docs"], np.int64), joined(asked["keys"], key_type(anyone))
+        marks = keys if anyone else joined(asked["marks"], np.uint32)
         if len(docs):
             order = np.lexsort((docs, keys))
             docs, keys, marks = docs[order], keys[order], marks[order]

@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
             at, anchor = _anchors(sums, owner, length)
             first, _ = runs(anchor, owner[at])
             doc, anchor = distinct(owner[at[first]], anchor[first])
-            if (asked := matches.request(block.column("doc_id").to_numpy()[doc], anchor, anchor, buckets, anyone=True)) is not None:
+            if (asked := matches.request(block.column("doc_id").to_numpy()[doc], anchor, None, buckets)) is not None:
                 yield asked
 
     def extend(table: pa.Table, _, shared: np.ndarray) -> pa.Table:
@@ -71,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         at = at[np.repeat(np.isin(anchor[first].astype(np.uint32), shared), size)]
         ids = table["doc_id"].to_numpy()
         asked = matches.request(ids[owner[at]], range_hash(sums, at, at + length),
-                                at - matches.origins(ids, owner)[owner[at]], buckets, anyone=False)
+                                at - matches.origins(ids, owner)[owner[at]], buckets)
         return pa.Table.from_batches([asked] if asked is not None else [], matches.REQUEST_ARROW)
 
     def remove(table: pa.Table, found: np.ndarray, at: np.ndarray) -> pa.Table:

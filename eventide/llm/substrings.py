@@ -22,6 +22,8 @@ from eventide.session import ship_code_with_tasks, table_path
 
 FRAGMENT = "bucket int, known boolean, docs binary, starts binary, bounds binary, anchors binary, data binary"
 FRAGMENT_ARROW = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *((c, pa.binary()) for c in ("docs", "starts", "bounds", "anchors", "data"))])
+BLOCK = 700_000  # bytes of text handled at once; every byte takes some hundred bytes of memory
+SORTED_AT_ONCE = 200_000  # suffixes, more only if one anchor has more
 
 
 def _anchors(texts: Texts, length: int):
@@ -77,6 +79,12 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, leng
     return hit
 
 
+def _contents(data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of fragments that stand one after another in ``data``."""
+    bounds = np.append(0, np.cumsum(sizes))
+    return range_hash(running(Texts.codes(np.frombuffer(data, np.uint8))), bounds[:-1], bounds[1:])
+
+
 def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: int) -> pa.Table:
     """Removed ranges as replies: the marks of a document alternate between starts and ends."""
     return matches.reply(np.repeat(docs, 2), np.stack([starts, ends], 1).ravel().astype(np.uint32), buckets)
@@ -102,11 +110,11 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = matches.with_home(docs.select("doc_id", "text"), buckets)
 
     def find_anchors(batches):
-        for block in in_blocks(batches, ["doc_id", "text"], 2_000_000):
+        for block in in_blocks(batches, ["doc_id", "text"], BLOCK):
             _, _, owner, anchor = _anchors(Texts(block.column("text")), length)
             first, _ = runs(anchor, owner)
             doc, anchor = distinct(owner[first], anchor[first])
-            if (asked := matches.request(block.column("doc_id").to_numpy()[doc], anchor, anchor, buckets, anyone=True)) is not None:
+            if (asked := matches.request(block.column("doc_id").to_numpy()[doc], anchor, None, buckets)) is not None:
                 yield asked
 
     def cut_out(table: pa.Table, _, shared: np.ndarray) -> pa.Table:
@@ -132,23 +140,27 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
             edges = np.append(np.flatnonzero(np.append(True, spot[1:] != spot[:-1])), len(spot)) if len(spot) else []
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 part = pick[a:b]
-                data, bounds = (b"", ends[part] - starts[part]) if known else _gather(texts.data, starts[part], ends[part])
-                for column, value in zip(rows, (int(spot[a]), known, docs[part].tobytes(), places[part].astype(np.int64).tobytes(),
-                                                np.diff(bounds).astype(np.int64).tobytes() if not known else bounds.astype(np.int64).tobytes(),
-                                                b"" if known else anchor[part].tobytes(), bytes(data)), strict=True):
+                # Fragments are most of what is shuffled, so they are packed tighter than the shuffle would.
+                data = b"" if known else pa.compress(_gather(texts.data, starts[part], ends[part])[0].tobytes(), "zstd", asbytes=True)
+                for column, value in zip(rows, (int(spot[a]), known, docs[part].tobytes(), places[part].astype(np.uint32).tobytes(),
+                                                (ends - starts)[part].astype(np.uint32).tobytes(),
+                                                b"" if known else anchor[part].astype(np.uint32).tobytes(), data), strict=True):
                     column.append(value)
         return pa.table([pa.array(c, f.type) for c, f in zip(rows, FRAGMENT_ARROW, strict=True)], schema=FRAGMENT_ARROW)
 
     def compare(table: pa.Table) -> pa.Table:
         known = table.filter(table["known"])
-        known_starts = matches.joined(known["starts"], np.int64)
-        found = [(matches.joined(known["docs"], np.int64), known_starts, known_starts + matches.joined(known["bounds"], np.int64))]
+        known_starts = matches.joined(known["starts"], np.uint32).astype(np.int64)
+        found = [(matches.joined(known["docs"], np.int64), known_starts, known_starts + matches.joined(known["bounds"], np.uint32))]
         asked = table.filter(pc.invert(table["known"]))
-        docs, places, sizes = (matches.joined(asked[c], np.int64) for c in ("docs", "starts", "bounds"))
-        anchor, data = matches.joined(asked["anchors"], np.uint64), matches.joined(asked["data"], np.uint8)
+        docs, anchor = matches.joined(asked["docs"], np.int64), matches.joined(asked["anchors"], np.uint32)
+        places, sizes = (matches.joined(asked[c], np.uint32).astype(np.int64) for c in ("starts", "bounds"))
         if len(docs):
+            rows = [np.frombuffer(x, np.uint32).astype(np.int64) for x in asked["bounds"].to_pylist()]
+            blobs = [pa.decompress(x, int(n.sum()), "zstd", asbytes=True) for x, n in zip(asked["data"].to_pylist(), rows, strict=True)]
+            data = np.frombuffer(b"".join(blobs), np.uint8)
             bounds = np.append(0, np.cumsum(sizes))
-            content = range_hash(running(Texts.codes(data)), bounds[:-1], bounds[1:])
+            content = np.concatenate([_contents(*row) for row in zip(blobs, rows, strict=True)])
             order = np.lexsort((docs, content, anchor))
             docs, places, sizes, anchor, content, begins = (x[order] for x in (docs, places, sizes, anchor, content, bounds[:-1]))
             group, counts = runs(content, anchor)
@@ -158,8 +170,12 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
             own, n = runs(anchor, anchor)
             contexts = np.diff(np.searchsorted(group, np.append(own, len(anchor))))
             left = np.flatnonzero(~later & np.repeat(contexts > 1, n))
-            fragment = np.repeat(left, sizes[left] - length + 1)
-            if len(fragment):
+            # Equal strings have equal anchors, so the suffixes of a few anchors at a time are sorted.
+            windows = np.cumsum(sizes[left] - length + 1)
+            part = windows[np.searchsorted(anchor[left], anchor[left])] // SORTED_AT_ONCE
+            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(left) else []
+            for some in np.split(left, cuts[1:]) if len(left) else []:
+                fragment = np.repeat(some, sizes[some] - length + 1)
                 first, n = runs(fragment, fragment)
                 offset = np.arange(len(fragment)) - np.repeat(first, n)
                 hit = earlier_matches(data, begins[fragment] + offset, docs[fragment], length)
@@ -186,10 +202,10 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
             "kept": packed(texts.data[~gone], texts.bounds - edges)})
 
     anchors = matches.answer(texts.mapInArrow(find_anchors, matches.REQUEST), buckets, anyone=True)
-    fragments = matches.with_replies(texts, anchors, cut_out, FRAGMENT, 2_000_000)
+    fragments = matches.with_replies(texts, anchors, cut_out, FRAGMENT, BLOCK)
     spans = fragments.groupBy("bucket").applyInArrow(compare, matches.REPLY)
     return matches.with_replies(texts, spans, remove,
-                                "doc_id long, n_bytes long, n_removed long, repeats array<struct<start:int,end:int>>, kept binary", 2_000_000)
+                                "doc_id long, n_bytes long, n_removed long, repeats array<struct<start:int,end:int>>, kept binary", BLOCK)
 
 
 def substring_report(spark: SparkSession, base_dir: str) -> DataFrame:
