@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing whitespace and control characters (U+0000 to U+0020),
-# the characters a JVM string trim removes.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Leading and trailing whitespace and control characters (U+0000 to U+0020
+# and U+007F to U+009F).
+_EDGE_CONTROL = r"^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$"
 
 # A whole number: optional sign, then digits.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), an optional exponent; or NaN / Infinity.
-DECIMAL_NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+# fraction), an optional exponent; or NaN.
+DECIMAL_NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 
 
 def strip_control(col: Column) -> Column:

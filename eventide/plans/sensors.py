@@ -21,7 +21,7 @@ from eventide.operators.upsert import declare_table, latest_per_key, upsert_tabl
 from eventide.operators.windows import (count_windows, fold_count_windows, gap_sessions, sliding_aggregate,
                                         tumbling_start)
 from eventide.session import new_run_dir, table_path
-from eventide.sinks.tables import write_table
+from eventide.sinks.tables import materialize, write_table
 from eventide.sources import sensor
 from eventide.sources.tables import read_table
 
@@ -74,8 +74,12 @@ def register_sensor_csv_table(spark: SparkSession, base_dir: str, name: str = "s
 
 
 def sensor_csv_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted CSV records of the sensor table, read back by name through SQL."""
-    register_sensor_csv_table(spark, base_dir, "sensor_csv")
+    """Accepted CSV records of the sensor table, read back by name through SQL.
+
+    The rejected records are written as table ``sensor_csv_quarantine`` (line_no,
+    line, reason) under the shared folder.
+    """
+    materialize(spark, register_sensor_csv_table(spark, base_dir, "sensor_csv"), "sensor_csv_quarantine")
     return spark.sql("SELECT line_no, id, ts, temperature FROM sensor_csv")
 
 
@@ -233,12 +237,12 @@ def sliding_arrival_min(spark: SparkSession, base_dir: str, size_s: int = 15, sl
 _READINGS_SQL = r"""
 WITH f AS (SELECT line_no, string_split(line, ',') AS p FROM sensor_lines),
 g AS (SELECT line_no, p[1] AS id, len(p) AS n,
-             regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_t,
-             regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS te_t FROM f),
+             regexp_replace(p[2], '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS ts_t,
+             regexp_replace(p[3], '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS te_t FROM f),
 readings AS (
   SELECT line_no, id, TRY_CAST(ts_t AS BIGINT) AS ts, TRY_CAST(te_t AS DOUBLE) AS temperature FROM g
   WHERE n >= 3 AND regexp_full_match(ts_t, '[+-]?[0-9]+') AND TRY_CAST(ts_t AS BIGINT) IS NOT NULL
-    AND regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')),
+    AND regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)')),
 ranked AS (SELECT *, struct_pack(n := isnan(temperature),
                                  t := CASE WHEN isnan(temperature) THEN 0 ELSE temperature END,
                                  l := line_no, ts := ts) AS key FROM readings)
@@ -316,14 +320,14 @@ UNION ALL SELECT id, temp FROM latest
 CSV_RECORDS_SQL = r"""
 WITH f AS (SELECT line_no, string_split(line, ',') AS p FROM sensor_lines WHERE line <> ''),
 g AS (SELECT line_no, regexp_replace(p[1], '^"(.*)"$', '\1') AS id, len(p) AS n,
-             regexp_replace(regexp_replace(p[2], '^"(.*)"$', '\1'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_t,
-             regexp_replace(regexp_replace(p[3], '^"(.*)"$', '\1'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS te_t
+             regexp_replace(regexp_replace(p[2], '^"(.*)"$', '\1'), '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS ts_t,
+             regexp_replace(regexp_replace(p[3], '^"(.*)"$', '\1'), '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS te_t
       FROM f),
 records AS (
   SELECT line_no, id, TRY_CAST(NULLIF(ts_t, '') AS BIGINT) AS ts, TRY_CAST(NULLIF(te_t, '') AS DOUBLE) AS temperature
   FROM g WHERE n = 3
     AND (ts_t = '' OR (regexp_full_match(ts_t, '[+-]?[0-9]+') AND TRY_CAST(ts_t AS BIGINT) IS NOT NULL))
-    AND (te_t = '' OR regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')))
+    AND (te_t = '' OR regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)')))
 """
 
 SENSOR_CSV_TABLE_SQL = CSV_RECORDS_SQL + "SELECT line_no, id, ts, temperature FROM records"
@@ -341,13 +345,13 @@ WITH d AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS body
            WHERE value IS NOT NULL),
 f AS (SELECT *, string_split(body, ',') AS p FROM d WHERE body IS NOT NULL),
 g AS (SELECT "partition", "offset", "timestamp", p[1] AS id, len(p) AS n,
-             regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_t,
-             regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS te_t FROM f),
+             regexp_replace(p[2], '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS ts_t,
+             regexp_replace(p[3], '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS te_t FROM f),
 messages AS (
   SELECT "partition", "offset", id, TRY_CAST(ts_t AS BIGINT) AS ts, TRY_CAST(te_t AS DOUBLE) AS temperature,
          "timestamp" FROM g
   WHERE n >= 3 AND regexp_full_match(ts_t, '[+-]?[0-9]+') AND TRY_CAST(ts_t AS BIGINT) IS NOT NULL
-    AND regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)'))
+    AND regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'))
 """
 
 KAFKA_SENSOR_INGEST_SQL = _MESSAGES_SQL + """

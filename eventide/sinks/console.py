@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 LABEL = "label"
+ALL_ROWS = 2**31 - 16  # the most that Spark prints
 
 
 def labelled(df: DataFrame, label: str | None) -> DataFrame:
@@ -16,8 +17,8 @@ def labelled(df: DataFrame, label: str | None) -> DataFrame:
     return df.select(F.lit(label).alias(LABEL), *df.columns)
 
 
-def print_rows(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print the first ``rows`` rows of a table, optionally labelled."""
+def print_rows(df: DataFrame, label: str | None = None, rows: int = ALL_ROWS) -> None:
+    """Print a table, or its first ``rows`` rows, optionally labelled."""
     labelled(df, label).show(rows, truncate=False)
 
 
@@ -28,5 +29,5 @@ def print_stream(df: DataFrame, checkpoint: str, label: str | None = None,
     Meant for watching a job; every batch is sent to the driver, so use it on
     small results (aggregates, samples), never on the full input.
     """
-    return (labelled(df, label).writeStream.format("console").option("truncate", "false")
+    return (labelled(df, label).writeStream.format("console").option("truncate", "false").option("numRows", ALL_ROWS)
               .outputMode(output_mode).option("checkpointLocation", checkpoint).start())

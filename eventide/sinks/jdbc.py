@@ -10,9 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from eventide.streaming.runner import BATCH_COL
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
@@ -34,12 +31,11 @@ def jdbc_batch_writer(url: str, table: str, properties: Mapping[str, str] | None
                       connections: int = 8) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to ``table``.
 
-    Each row carries its ``batch_id``. A batch replayed after a failure is
-    appended again under the same id, so readers that keep, per key, the row
-    of the highest ``batch_id`` (or a unique key on the table) see every
-    batch once.
+    The rows keep exactly the batch's columns, which must be those of the
+    table. A batch replayed after a failure is appended again, so the table
+    needs a unique key, or readers that drop repeated rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_jdbc(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), url, table,
+        write_jdbc(batch, url, table,
                    properties, mode="append", connections=connections)
     return write

@@ -104,5 +104,10 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def stream_pattern(path: str) -> str:
-    """File-source pattern matching ``path`` whether it is a file or a folder."""
-    return path.rstrip("/") + "*"
+    """File-source pattern that matches exactly ``path``, whether it is a file or a folder.
+
+    The file source lists a single file only through a pattern, so the last
+    character stands in brackets. Neighbours such as ``<path>.bak`` don't match.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

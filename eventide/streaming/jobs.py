@@ -93,7 +93,10 @@ def _readings(lines: DataFrame) -> DataFrame:
 
 
 def _check_rising(batch: DataFrame, prev: DataFrame, key: str, order: str) -> None:
-    """Fail when a key's arriving rows do not come after its rows of earlier batches."""
+    """Fail when a key's arriving rows repeat a place, or do not come after its rows of earlier batches."""
+    again = batch.groupBy(key, order).count().filter("count > 1").limit(1).collect()
+    if again:
+        raise OrderError(f"{order} {again[0][1]} of key {again[0][0]!r} arrives more than once")
     stale = (batch.join(prev.select(key, "last"), key)
                   .filter(F.col(order) <= F.col("last")).select(key, order, "last").limit(1).collect())
     if stale:

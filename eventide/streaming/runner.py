@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.session import apply_streaming_defaults
@@ -94,14 +93,14 @@ class KeyedStateTable:
         return f"{self.path}/{batch_id % 2}"
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The state left by batch ``batch_id - 1`` (empty before the first batch)."""
-        empty = spark.createDataFrame([], self.schema)
+        """The state left by batch ``batch_id - 1`` (empty before the first batch).
+
+        Missing state after the first batch is an error: going on without it
+        would silently restart every key.
+        """
         if batch_id == 0:
-            return empty
-        try:
-            prev = spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(self._folder(batch_id - 1))
-        except AnalysisException:
-            return empty
+            return spark.createDataFrame([], self.schema)
+        prev = spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(self._folder(batch_id - 1))
         stamps = [r[0] for r in prev.select(BATCH_COL).distinct().limit(2).collect()]
         if stamps and stamps != [batch_id - 1]:
             raise RuntimeError(f"state for batch {batch_id} expected from batch {batch_id - 1}, found {stamps}")

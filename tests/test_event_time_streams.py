@@ -13,7 +13,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from eventide.sources.tables import BEHAVIOR_LOG, SENSOR_LINES, stream_pattern
+from eventide.sources.tables import BEHAVIOR_LOG, SENSOR_LINES
 from eventide.streaming.jobs import hot_items_job, tumbling_min_job
 from eventide.streaming.runner import BatchTable
 
@@ -25,7 +25,7 @@ def _write_file(spark, rows, schema, folder, name):
 
 
 def _stream(spark, schema, folder):
-    return spark.readStream.schema(schema).parquet(stream_pattern(os.path.join(folder, "part")))
+    return spark.readStream.schema(schema).parquet(os.path.join(folder, "part*"))
 
 
 def _views(first, second):

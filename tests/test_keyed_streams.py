@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.sources.tables import SENSOR_LINES, stream_pattern
+from eventide.sources.tables import SENSOR_LINES
 from eventide.streaming.jobs import previous_value_job, running_min_job
 from eventide.streaming.runner import BatchTable
 
@@ -38,7 +38,7 @@ def _run(spark, job, tmp_path):
 
     def stream():
         return (spark.readStream.schema(SENSOR_LINES).option("maxFilesPerTrigger", "1")
-                     .parquet(stream_pattern(os.path.join(inputs, "part"))))
+                     .parquet(os.path.join(inputs, "part-*")))
 
     for i, lines in enumerate(files[:2]):
         spark.createDataFrame(lines, SENSOR_LINES).coalesce(1).write.parquet(os.path.join(inputs, f"part-{i}"))

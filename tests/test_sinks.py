@@ -17,7 +17,12 @@ def test_print_rows_labels_every_row(spark, capsys):
     assert out.count("counts") == 2
 
 
-def test_jdbc_batch_writer_tags_rows_with_their_batch(spark, monkeypatch):
+def test_print_rows_prints_them_all(spark, capsys):
+    console.print_rows(spark.range(25), label="row")
+    assert capsys.readouterr().out.count("row") == 25
+
+
+def test_jdbc_batch_writer_keeps_the_columns_of_the_table(spark, monkeypatch):
     seen = []
 
     def record(df, url, table, properties, mode, connections):
@@ -27,4 +32,4 @@ def test_jdbc_batch_writer_tags_rows_with_their_batch(spark, monkeypatch):
     # The URL and user are made up for the test; nothing connects to them.
     write = jdbc.jdbc_batch_writer("jdbc:example://db/test", "sensor_temp", {"user": "u"}, connections=2)
     write(spark.createDataFrame([("s1", 1.5)], "id string, temp double"), 7)
-    assert seen == [([("s1", 1.5, 7)], "jdbc:example://db/test", "sensor_temp", "append", 2)]
+    assert seen == [([("s1", 1.5)], "jdbc:example://db/test", "sensor_temp", "append", 2)]
