@@ -20,17 +20,28 @@ _IS_SPACE[list(SEPARATORS)] = True
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-_powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    table = _powers[base]
-    while len(table) < n:
-        step = np.uint64(pow(base, len(table), 2**64))
-        table = np.concatenate([table, table * step])
-    _powers[base] = table
-    return table[:n]
+class _Powers:
+    """Powers of a number modulo 2 ** 64, computed as far as they are needed.
+
+    They travel to executors empty: the table is as long as the longest block hashed.
+    """
+
+    def __init__(self, base: int):
+        self.base, self.table = base, np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return type(self), (self.base,)
+
+    def first(self, n: int) -> np.ndarray:
+        while len(self.table) < n:
+            step = np.uint64(pow(self.base, len(self.table), 2**64))
+            self.table = np.concatenate([self.table, self.table * step])
+        return self.table[:n]
+
+
+_POWERS, _INVERSE_POWERS = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -43,19 +54,19 @@ def mix(keys: np.ndarray) -> np.ndarray:
 def running(codes: np.ndarray) -> np.ndarray:
     """Running sums from which range_hash takes the hash of any range of ``codes``."""
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _power_table(_BASE, len(codes)), out=sums[1:])
+    np.cumsum(codes * _POWERS.first(len(codes)), out=sums[1:])
     return sums
 
 
 def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the codes in [start, end) for every pair of bounds."""
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * _INVERSE_POWERS.first(len(sums))[starts])
 
 
 def gapped_hash(sums: np.ndarray, starts: np.ndarray, gaps: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """range_hash of the codes in [start, end) if the one at ``gap`` weren't there."""
     around = sums[gaps] - sums[starts] + (sums[ends] - sums[gaps + 1]) * np.uint64(_BASE_INVERSE)
-    return mix(around * _power_table(_BASE_INVERSE, len(sums))[starts])
+    return mix(around * _INVERSE_POWERS.first(len(sums))[starts])
 
 
 def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
