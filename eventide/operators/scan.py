@@ -66,6 +66,57 @@ def _last_in_block(keys: list[str], order: list[str]) -> Column:
     return F.lead(F.lit(True)).over(w).isNull()
 
 
+def together(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
+             outs: dict[str, tuple[str, Column]], width: int = DEFAULT_WIDTH,
+             keep_block: bool = False) -> DataFrame:
+    """Add several scans at once, from one shuffle of the rows and one summary.
+
+    ``outs`` maps each new column to ``(how, value)``. ``how`` is ``sum``,
+    ``count``, ``min`` or ``max`` for the aggregate over the key's rows so far,
+    the same with ``earlier_`` in front to leave the current row out, or
+    ``previous`` for the value on the key's previous row.
+    """
+    keys, order = _as_list(keys), _as_list(order)
+    blocked = with_block(df, order[0], width)
+    in_order = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
+    # A single order column orders max_by directly, which keeps the
+    # aggregation buffer fixed-width and the aggregate hash-based.
+    last_by = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+    local, partial, carry, combined = {}, {}, {}, {}
+    for i, (out, (how, value)) in enumerate(outs.items()):
+        mine, block_value, before = f"{_LOCAL}{i}", f"_part{i}", f"{_CARRY}{i}"
+        if how == "previous":
+            local[mine] = F.lag(value).over(in_order)
+            local["_first"] = F.lag(F.lit(True)).over(in_order).isNull()
+            partial[block_value] = F.max_by(value, last_by)
+            carry[before] = F.lag(block_value).over(earlier_blocks)
+            combined[out] = F.when(F.col("_first"), F.col(before)).otherwise(F.col(mine))
+            continue
+        kind = how.removeprefix("earlier_")
+        if kind not in _AGGS:
+            raise ValueError(f"unknown aggregate {how!r}")
+        local[mine] = _AGGS[kind](value).over(
+            in_order.rowsBetween(Window.unboundedPreceding, 0 if how == kind else -1))
+        partial[block_value] = _AGGS[kind](value)
+        carry[before] = _CARRY_AGGS[kind](F.col(block_value)).over(
+            earlier_blocks.rowsBetween(Window.unboundedPreceding, -1))
+        combined[out] = _combine(kind, F.col(before), F.col(mine))
+    summary = blocked.groupBy(*keys, BLOCK).agg(*[c.alias(n) for n, c in partial.items()])
+    carried = summary.select(*keys, BLOCK, *[c.alias(n) for n, c in carry.items()])
+    joined = blocked.withColumns(local).join(carried, on=[*keys, BLOCK], how="inner")
+    result = joined.withColumns(combined).drop(*local, *carry)
+    return result if keep_block else result.drop(BLOCK)
+
+
+def _combine(how: str, carry: Column, local: Column) -> Column:
+    """The aggregate over earlier blocks and the rows of this one."""
+    if how in ("min", "max"):
+        return F.least(carry, local) if how == "min" else F.greatest(carry, local)
+    total = F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+    return total if how == "count" else F.when(carry.isNotNull() | local.isNotNull(), total)
+
+
 def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
             how: str, value: Column | None = None, out: str = "running",
             width: int = DEFAULT_WIDTH, exclusive_out: str | None = None,
@@ -80,36 +131,9 @@ def running(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]
     aggregate over the earlier rows only (null or 0 before the first row).
     ``keep_block`` keeps the ``_block`` column for a following scan.
     """
-    keys, order = _as_list(keys), _as_list(order)
-    if how not in _AGGS:
-        raise ValueError(f"unknown aggregate {how!r}")
     v = F.lit(1) if value is None else value
-    agg = _AGGS[how]
-    blocked = with_block(df, order[0], width)
-    d = blocked.withColumn(_LOCAL, agg(v).over(_local_window(keys, order, Window.unboundedPreceding, 0)))
-    if exclusive_out:
-        d = d.withColumn("_local_excl", agg(v).over(
-            _local_window(keys, order, Window.unboundedPreceding, -1)))
-    summary = blocked.groupBy(*keys, BLOCK).agg(agg(v).alias("_block_value"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, BLOCK,
-                             _CARRY_AGGS[how](F.col("_block_value")).over(earlier).alias(_CARRY))
-    joined = d.join(carried, on=[*keys, BLOCK], how="inner")
-
-    def combine(local: Column) -> Column:
-        carry = F.col(_CARRY)
-        if how == "count":
-            return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
-        if how == "sum":
-            return F.when(carry.isNull() & local.isNull(), F.lit(None)).otherwise(
-                F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
-        return F.least(carry, local) if how == "min" else F.greatest(carry, local)
-
-    result = joined.withColumn(out, combine(F.col(_LOCAL)))
-    if exclusive_out:
-        result = result.withColumn(exclusive_out, combine(F.col("_local_excl")))
-    result = result.drop(_LOCAL, _CARRY, "_local_excl")
-    return result if keep_block else result.drop(BLOCK)
+    outs = {out: (how, v)} | ({exclusive_out: (f"earlier_{how}", v)} if exclusive_out else {})
+    return together(df, keys, order, outs, width, keep_block)
 
 
 def previous(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
@@ -119,21 +143,7 @@ def previous(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str
 
     ``keep_block`` keeps the ``_block`` column for a following scan.
     """
-    keys, order = _as_list(keys), _as_list(order)
-    blocked = with_block(df, order[0], width)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    d = (blocked.withColumn(_LOCAL, F.lag(value).over(w))
-                .withColumn("_first", F.lag(F.lit(True)).over(w).isNull()))
-    # A single order column orders max_by directly, which keeps the
-    # aggregation buffer fixed-width and the aggregate hash-based.
-    last_by = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
-    summary = blocked.groupBy(*keys, BLOCK).agg(F.max_by(value, last_by).alias("_last"))
-    carried = summary.select(*keys, BLOCK, F.lag("_last").over(
-        Window.partitionBy(*keys).orderBy(BLOCK)).alias(_CARRY))
-    joined = d.join(carried, on=[*keys, BLOCK], how="inner")
-    result = F.when(F.col("_first"), F.col(_CARRY)).otherwise(F.col(_LOCAL))
-    result = joined.withColumn(out, result).drop(_LOCAL, _CARRY, "_first")
-    return result if keep_block else result.drop(BLOCK)
+    return together(df, keys, order, {out: ("previous", value)}, width, keep_block)
 
 
 def recent(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.session import shared_dir
 
@@ -34,9 +36,29 @@ def merge_replacing(current: DataFrame, updates: DataFrame, keys: Sequence[str])
     return kept.unionByName(updates.select(*current.columns))
 
 
-def declare_table(spark: SparkSession, name: str, location: str) -> None:
+def declare_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Declare an external Parquet table ``name`` at ``location`` if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+
+
+@contextmanager
+def declared_for_now(spark: SparkSession, name: str, schema: StructType, location: str) -> Iterator[str]:
+    """A table over ``location`` under a name of its own, forgotten afterwards.
+
+    Only the catalog entry goes: the table is external, so all files stay.
+    """
+    unique = f"{name}_{uuid.uuid4().hex[:12]}"
+    declare_table(spark, unique, schema, location)
+    try:
+        yield unique
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {unique}")
+
+
+def contents(spark: SparkSession, snapshot: str, schema: StructType) -> DataFrame:
+    """The rows of a snapshot that ``replace_table_contents`` has written."""
+    return spark.read.schema(schema).parquet(snapshot)
 
 
 def replace_table_contents(spark: SparkSession, name: str, rows: DataFrame) -> str:
@@ -54,6 +76,17 @@ def replace_table_contents(spark: SparkSession, name: str, rows: DataFrame) -> s
     return snapshot
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where the files of external table ``name`` are now."""
+    return spark.sql(f"DESCRIBE FORMATTED {name}").filter("col_name = 'Location'").first()["data_type"]
+
+
+def remove_snapshot(spark: SparkSession, snapshot: str) -> None:
+    """Delete a snapshot that ``replace_table_contents`` returned in this run and a newer one has replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def upsert_table(spark: SparkSession, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert ``updates`` (one row per key) into table ``name``; returns the new table."""
     merged = merge_replacing(spark.table(name), updates, keys)

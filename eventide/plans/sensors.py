@@ -9,21 +9,20 @@ has nothing else.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import epoch_time
 from eventide.operators import scan
 from eventide.operators.changelog import replacement_changelog, running_count_changelog
-from eventide.operators.upsert import declare_table, latest_per_key, upsert_table
+from eventide.operators.upsert import (contents, declared_for_now, latest_per_key, merge_replacing,
+                                       replace_table_contents, upsert_table)
 from eventide.operators.windows import (count_windows, fold_count_windows, gap_sessions, sliding_aggregate,
                                         tumbling_start)
 from eventide.session import new_run_dir, table_path
 from eventide.sinks.tables import materialize, write_table
 from eventide.sources import sensor
-from eventide.sources.tables import read_table
+from eventide.sources.tables import SENSOR_TEMP, read_table
 
 READING = ["line_no", "id", "ts", "temperature"]
 
@@ -128,11 +127,10 @@ def running_min_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_previous_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading with the sensor's previous temperature and running minimum."""
-    readings = sensor_readings(spark, base_dir)
-    with_prev = scan.previous(readings, "id", "line_no", F.col("temperature"), out="prev_temperature",
-                              keep_block=True)
-    return scan.running(with_prev, "id", "line_no", "min", value=F.col("temperature"),
-                        out="running_min").select(*READING, "prev_temperature", "running_min")
+    temperature = F.col("temperature")
+    return scan.together(sensor_readings(spark, base_dir), "id", "line_no", {
+        "prev_temperature": ("previous", temperature), "running_min": ("min", temperature),
+    }).select(*READING, "prev_temperature", "running_min")
 
 
 def sensor_recent_history(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -196,18 +194,18 @@ def session_min_reading(spark: SparkSession, base_dir: str, gap: int = 10) -> Da
 def sensor_temp_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Merge each sensor's latest reading into the table ``sensor_temp(id, temp)``.
 
-    ``table`` names the target; by default a catalog table is declared over
-    ``base_dir``'s ``sensor_temp`` in a database of its own. The merged table
-    is written as a new snapshot and the table is pointed at it only after the
-    write commits, so a failed run leaves the old contents.
+    ``table`` names the target. Without it, a table over ``base_dir``'s
+    ``sensor_temp`` is declared for this run only, and the merged contents are
+    returned. They are written as a new snapshot, and the table is pointed at
+    it only after the write commits, so a failed run leaves the old contents.
     """
-    if table is None:
-        database = f"eventide_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{new_run_dir(spark, database)}'")
-        table = f"{database}.sensor_temp"
-        declare_table(spark, table, table_path(base_dir, "sensor_temp"))
     latest = latest_per_key(sensor_readings(spark, base_dir), ["id"], "line_no", ["temperature"])
-    return upsert_table(spark, table, latest.withColumnRenamed("temperature", "temp"), ["id"])
+    updates = latest.withColumnRenamed("temperature", "temp")
+    if table is not None:
+        return upsert_table(spark, table, updates, ["id"])
+    with declared_for_now(spark, "sensor_temp", SENSOR_TEMP, table_path(base_dir, "sensor_temp")) as name:
+        merged = merge_replacing(spark.table(name), updates, ["id"])
+        return contents(spark, replace_table_contents(spark, name, merged), SENSOR_TEMP)
 
 
 def feed_readings(feed: DataFrame) -> DataFrame:
@@ -233,8 +231,8 @@ def sliding_arrival_min(spark: SparkSession, base_dir: str, size_s: int = 15, sl
 
 
 # DuckDB statements that state the same results over the raw tables, used to
-# check the jobs above. ``_READINGS_SQL`` is the line rule.
-_READINGS_SQL = r"""
+# check the jobs above. ``READINGS_SQL`` is the line rule.
+READINGS_SQL = r"""
 WITH f AS (SELECT line_no, string_split(line, ',') AS p FROM sensor_lines),
 g AS (SELECT line_no, p[1] AS id, len(p) AS n,
              regexp_replace(p[2], '^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$', '', 'g') AS ts_t,
@@ -248,15 +246,15 @@ ranked AS (SELECT *, struct_pack(n := isnan(temperature),
                                  l := line_no, ts := ts) AS key FROM readings)
 """
 
-PARSE_SENSOR_LINES_SQL = _READINGS_SQL + "SELECT line_no, id, ts, temperature FROM readings"
+PARSE_SENSOR_LINES_SQL = READINGS_SQL + "SELECT line_no, id, ts, temperature FROM readings"
 
-RUNNING_MIN_READING_SQL = _READINGS_SQL + """
+RUNNING_MIN_READING_SQL = READINGS_SQL + """
 , m AS (SELECT line_no, id, min(key) OVER (PARTITION BY id ORDER BY line_no
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k FROM ranked)
 SELECT line_no, id, k.ts AS ts, CASE WHEN k.n THEN 'NaN'::DOUBLE ELSE k.t END AS temperature FROM m
 """
 
-RUNNING_MIN_CHANGELOG_SQL = _READINGS_SQL + """
+RUNNING_MIN_CHANGELOG_SQL = READINGS_SQL + """
 , m AS (SELECT line_no, id,
           min(key) OVER (PARTITION BY id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS now,
           min(key) OVER (PARTITION BY id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
@@ -268,7 +266,7 @@ SELECT line_no, is_add, id, k.l AS min_line_no, k.ts AS ts,
        CASE WHEN k.n THEN 'NaN'::DOUBLE ELSE k.t END AS temperature FROM c
 """
 
-SENSOR_PREVIOUS_VALUE_SQL = _READINGS_SQL + """
+SENSOR_PREVIOUS_VALUE_SQL = READINGS_SQL + """
 , m AS (SELECT line_no, id, ts, temperature,
           lag(temperature) OVER (PARTITION BY id ORDER BY line_no) AS prev_temperature,
           min(key) OVER (PARTITION BY id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
@@ -277,20 +275,20 @@ SELECT line_no, id, ts, temperature, prev_temperature,
        CASE WHEN k.n THEN 'NaN'::DOUBLE ELSE k.t END AS running_min FROM m
 """
 
-SENSOR_RECENT_HISTORY_SQL = _READINGS_SQL + """
+SENSOR_RECENT_HISTORY_SQL = READINGS_SQL + """
 SELECT line_no, id, list(temperature) OVER (PARTITION BY id ORDER BY line_no
                                            ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS recent
 FROM readings
 """
 
-COUNT_WINDOW_MIN_READING_SQL = _READINGS_SQL + """
+COUNT_WINDOW_MIN_READING_SQL = READINGS_SQL + """
 , b AS (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY line_no) - 1) // 10 AS window_no FROM ranked)
 SELECT id, window_no, arg_max(ts, line_no) AS ts,
        CASE WHEN min(key).n THEN 'NaN'::DOUBLE ELSE min(key).t END AS temperature
 FROM b GROUP BY id, window_no HAVING count(*) = 10
 """
 
-TUMBLING_MIN_READING_SQL = _READINGS_SQL + """
+TUMBLING_MIN_READING_SQL = READINGS_SQL + """
 , b AS (SELECT *, ts - (((ts % 15) + 15) % 15) AS s FROM ranked)
 SELECT id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 15) * 1000000) AS window_end,
        CASE WHEN min(key).n THEN 'NaN'::DOUBLE ELSE min(key).t END AS temperature,
@@ -298,7 +296,7 @@ SELECT id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 15)
 FROM b GROUP BY id, s
 """
 
-SESSION_MIN_READING_SQL = _READINGS_SQL + """
+SESSION_MIN_READING_SQL = READINGS_SQL + """
 , t AS (SELECT id, ts, count(*) AS c, min(key) AS k, max(line_no) AS l FROM ranked GROUP BY id, ts),
 p AS (SELECT *, lag(ts) OVER (PARTITION BY id ORDER BY ts) AS prev FROM t),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 10 THEN 1 ELSE 0 END)
@@ -309,7 +307,7 @@ SELECT id, make_timestamp(min(ts) * 1000000) AS session_start,
 FROM s GROUP BY id, sid
 """
 
-SENSOR_TEMP_UPSERT_SQL = _READINGS_SQL + """
+SENSOR_TEMP_UPSERT_SQL = READINGS_SQL + """
 , latest AS (SELECT id, arg_max(temperature, line_no) AS temp FROM readings GROUP BY id)
 SELECT id, temp FROM sensor_temp WHERE id NOT IN (SELECT id FROM latest)
 UNION ALL SELECT id, temp FROM latest

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import scan
+from eventide.operators.ranking import top_n
 from eventide.sources.tables import read_table
 from eventide.sources.text import is_clean, words, words_keep_empty
 
@@ -44,6 +45,25 @@ def clean_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_words(lines.filter(is_clean(F.col("line"))))
 
 
+def keywords(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that best tell each text file from the others.
+
+    ``lines`` has ``file_name`` and ``line``, as ``sources.text.read_text_files``
+    reads them; a carriage return at the end of a line is part of the line
+    ending. A word scores its count in the file times the logarithm of all
+    files over the files that hold it. Files without words give no row but
+    count among all files. Equal scores (to six decimals) rank by word.
+    """
+    files = lines.select("file_name").distinct().count()
+    text = F.regexp_replace("line", "\r$", "")
+    counts = (lines.select("file_name", F.explode(words(text)).alias("word"))
+                   .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("cnt")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("cnt") * F.log(F.lit(files) / F.col("holders")))
+    return top_n(scored, ["file_name"], [F.desc(F.round("score", 6)), F.asc("word")], n).select(
+        "file_name", "rnk", "word", "cnt", "score")
+
+
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every word occurrence in reading order, the word's count so far.
 

@@ -20,6 +20,9 @@ BEHAVIOR_LOG = T.StructType([
     T.StructField("ts", T.LongType()),
 ])
 
+# User actions on a second shop, with the position at which each arrived.
+BEHAVIOR_FEED = T.StructType([T.StructField("arrival_no", T.LongType()), *BEHAVIOR_LOG])
+
 # Raw CSV text lines from sensor gateways, one row per physical line.
 SENSOR_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
@@ -70,6 +73,7 @@ CLASS_SCORES = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "behavior_log": BEHAVIOR_LOG,
+    "behavior_feed": BEHAVIOR_FEED,
     "sensor_lines": SENSOR_LINES,
     "sensor_feed": SENSOR_FEED,
     "sensor_temp": SENSOR_TEMP,
@@ -79,6 +83,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# A backlog is taken in batches of this many files, so that no batch is unbounded.
+FILES_PER_BATCH = 1000
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
@@ -90,16 +98,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of arriving Parquet files.
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Read table ``name`` as a stream of arriving Parquet files, the oldest first.
 
     The path is a pattern so that a table stored as one file or as a folder of
     files that keep arriving is read the same way.
     """
     apply_runtime_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_pattern(table_path(base_dir, name)))
 
 

@@ -18,10 +18,12 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Plain lines of text files: one row per line, with its source file.
 
     Lines are split at ``\\n`` only, so a line of a ``\\r\\n`` file keeps its
-    ``\\r``.
+    ``\\r``. Where a file is stored in parts, in a folder ``file_name=<name>``,
+    all its lines carry that name.
     """
-    return (spark.read.option("lineSep", "\n").text(path)
-                 .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.input_file_name()
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def words(line: Column) -> Column:

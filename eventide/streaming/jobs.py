@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from eventide.functions.hashing import decimal_slot
 from eventide.functions.timeutil import epoch_time, floor_to
 from eventide.operators import scan
-from eventide.operators.upsert import declare_table, merge_replacing, replace_table_contents
+from eventide.operators.ranking import top_n
+from eventide.operators.upsert import (contents, declared_for_now, merge_replacing, remove_snapshot,
+                                       replace_table_contents, table_location)
 from eventide.plans.hot_items import VIEW
-from eventide.plans.sensors import CSV_RECORDS_SQL, running_min_rows
+from eventide.plans.sensors import CSV_RECORDS_SQL
 from eventide.plans.traffic import LARGE_CAP, SMALL_CAP, VISITOR_SEED
 from eventide.session import new_run_dir, table_path
 from eventide.sinks.index import documents
 from eventide.sources import sensor
-from eventide.sources.tables import stream_table
+from eventide.sources.tables import SENSOR_TEMP, stream_table
 from eventide.sources.text import words
 from eventide.streaming.runner import BatchTable, KeyedStateTable, OrderError, persisted, run_available_now
 
@@ -92,82 +94,99 @@ def _readings(lines: DataFrame) -> DataFrame:
     return sensor.accepted(sensor.parse_lines(lines.select("line_no", "line")))
 
 
-def _check_rising(batch: DataFrame, prev: DataFrame, key: str, order: str) -> None:
-    """Fail when a key's arriving rows repeat a place, or do not come after its rows of earlier batches."""
+def _check_rising(batch: DataFrame, before: DataFrame, key: str, order: str) -> None:
+    """Fail when a key's arriving rows repeat a place, or do not come after its rows of earlier batches.
+
+    ``before`` holds rows of earlier batches, the latest of each key among them.
+    """
     again = batch.groupBy(key, order).count().filter("count > 1").limit(1).collect()
     if again:
         raise OrderError(f"{order} {again[0][1]} of key {again[0][0]!r} arrives more than once")
-    stale = (batch.join(prev.select(key, "last"), key)
-                  .filter(F.col(order) <= F.col("last")).select(key, order, "last").limit(1).collect())
+    first = batch.groupBy(key).agg(F.min(order).alias("_first"))
+    last = before.groupBy(key).agg(F.max(order).alias("_last"))
+    stale = first.join(last, key).filter("_first <= _last").select(key, "_first", "_last").limit(1).collect()
     if stale:
-        k, value, last = stale[0]
-        raise OrderError(f"{order} {value} of key {k!r} does not rise past {last}")
+        raise OrderError(f"{order} {stale[0][1]} of key {stale[0][0]!r} does not rise past {stale[0][2]}")
+
 
+def _after(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch with what its keys carry over from earlier batches, as rows marked ``carried``.
+
+    A carried row takes its place in the key's order like any other, so a
+    keyed scan over both goes on where the last batch stopped. The rows need
+    no join on the key alone, which would bring a hot key into one task.
+    """
+    return (batch.withColumn("carried", F.lit(False))
+                 .unionByName(before.withColumn("carried", F.lit(True)), allowMissingColumns=True))
 
-_RUNNING_MIN_STATE = "id STRING, last BIGINT, low STRUCT<temperature: DOUBLE, line_no: BIGINT, ts: BIGINT>"
+
+_RUNNING_MIN_STATE = "id STRING, line_no BIGINT, low STRUCT<temperature: DOUBLE, line_no: BIGINT, ts: BIGINT>"
 
 
 def running_min_job(lines: DataFrame, folder: str) -> None:
     """One row per arriving reading with the sensor's lowest reading so far.
 
-    Each micro-batch is scanned with the balanced keyed scan of the batch job,
-    so a hot sensor's rows are spread over tasks; the lowest reading of
-    earlier batches comes from a per-sensor state table and is combined with
-    ``least``.
+    Between batches a sensor carries one row: its last place and its lowest
+    reading.
     """
     table = BatchTable(f"{folder}/result")
     state = KeyedStateTable(f"{folder}/state", _RUNNING_MIN_STATE)
 
     @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read(batch.sparkSession, batch_id)
-        _check_rising(batch, prev, "id", "line_no")
-        carried = running_min_rows(batch).join(prev.select("id", F.col("low").alias("_carry")), "id", "left")
-        low = F.least(F.col("_carry"), F.col("_min"))
-        table.write(carried.select("line_no", "id", low.alias("_low")).select(
-            "line_no", "id", F.col("_low.ts").alias("ts"), F.col("_low.temperature").alias("temperature")),
-            batch_id)
-        summary = batch.groupBy("id").agg(F.max("line_no").alias("last"),
-                                          F.min(F.struct("temperature", "line_no", "ts")).alias("low"))
-        merged = prev.alias("p").join(summary.alias("s"), "id", "full")
-        state.write(merged.select("id", F.greatest("p.last", "s.last").alias("last"),
-                                  F.least("p.low", "s.low").alias("low")), batch_id)
+        before = state.read(batch.sparkSession, batch_id)
+        _check_rising(batch, before, "id", "line_no")
+        rows = _after(before, batch.select("id", "line_no", F.struct("temperature", "line_no", "ts").alias("low")))
+        lowest = scan.running(rows, "id", "line_no", "min", value=F.col("low"), out="lowest")
+        table.write(lowest.filter("NOT carried").select("line_no", "id", "lowest.ts", "lowest.temperature"), batch_id)
+        state.write(rows.groupBy("id").agg(F.max("line_no").alias("line_no"), F.min("low").alias("low")), batch_id)
 
     run_available_now(_readings(lines), f"{folder}/checkpoint", each)
 
 
-_PREVIOUS_STATE = "id STRING, last BIGINT, prev DOUBLE, low DOUBLE"
+_PREVIOUS_STATE = "id STRING, line_no BIGINT, temperature DOUBLE, low DOUBLE"
 
 
 def previous_value_job(lines: DataFrame, folder: str) -> None:
     """Each arriving reading with the sensor's previous temperature and running minimum.
 
-    Within a micro-batch both come from the balanced keyed scans; a sensor's
-    first reading in the batch takes its previous temperature, and every
-    reading its earlier minimum, from the per-sensor state table.
+    Between batches a sensor carries its last reading and lowest temperature.
     """
     table = BatchTable(f"{folder}/result")
     state = KeyedStateTable(f"{folder}/state", _PREVIOUS_STATE)
 
     @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read(batch.sparkSession, batch_id)
-        _check_rising(batch, prev, "id", "line_no")
-        summary = batch.groupBy("id").agg(
-            F.min("line_no").alias("first"), F.max("line_no").alias("last"),
-            F.max_by("temperature", "line_no").alias("prev"), F.min("temperature").alias("low"))
-        local = scan.previous(batch, "id", "line_no", F.col("temperature"), out="_p", keep_block=True)
-        local = scan.running(local, "id", "line_no", "min", value=F.col("temperature"), out="_m")
-        joined = (local.join(summary.select("id", "first"), "id")
-                       .join(prev.select("id", F.col("prev").alias("_state_prev"),
-                                         F.col("low").alias("_state_low")), "id", "left"))
-        prev_t = F.when(F.col("line_no") == F.col("first"), F.col("_state_prev")).otherwise(F.col("_p"))
-        table.write(joined.select("line_no", "id", "ts", "temperature", prev_t.alias("prev_temperature"),
-                                  F.least("_state_low", "_m").alias("running_min")), batch_id)
-        merged = prev.alias("p").join(summary.alias("s"), "id", "full")
-        state.write(merged.select("id", F.greatest("p.last", "s.last").alias("last"),
-                                  F.coalesce("s.prev", "p.prev").alias("prev"),
-                                  F.least("p.low", "s.low").alias("low")), batch_id)
+        before = state.read(batch.sparkSession, batch_id)
+        _check_rising(batch, before, "id", "line_no")
+        rows = _after(before, batch.withColumn("low", F.col("temperature")))
+        scanned = scan.together(rows, "id", "line_no", {
+            "prev_temperature": ("previous", F.col("temperature")), "running_min": ("min", F.col("low"))})
+        table.write(scanned.filter("NOT carried").select(
+            "line_no", "id", "ts", "temperature", "prev_temperature", "running_min"), batch_id)
+        state.write(rows.groupBy("id").agg(
+            F.max("line_no").alias("line_no"), F.max_by("temperature", "line_no").alias("temperature"),
+            F.min("low").alias("low")), batch_id)
+
+    run_available_now(_readings(lines), f"{folder}/checkpoint", each)
+
+
+def recent_history_job(lines: DataFrame, folder: str, k: int = 5) -> None:
+    """Each arriving reading with the temperatures of the sensor's last ``k`` readings, oldest first.
+
+    Between batches a sensor carries its last ``k`` readings.
+    """
+    table = BatchTable(f"{folder}/result")
+    state = KeyedStateTable(f"{folder}/state", "id STRING, line_no BIGINT, temperature DOUBLE")
+
+    @persisted
+    def each(batch: DataFrame, batch_id: int) -> None:
+        before = state.read(batch.sparkSession, batch_id)
+        _check_rising(batch, before, "id", "line_no")
+        rows = _after(before, batch.select("id", "line_no", "temperature"))
+        recent = scan.recent(rows, "id", "line_no", F.col("temperature"), k, out="recent")
+        table.write(recent.filter("NOT carried").select("line_no", "id", "recent"), batch_id)
+        state.write(top_n(rows, ["id"], [F.desc("line_no")], k).select("id", "line_no", "temperature"), batch_id)
 
     run_available_now(_readings(lines), f"{folder}/checkpoint", each)
 
@@ -177,35 +196,31 @@ def count_window_stream_job(stream: DataFrame, folder: str, key: str, order: str
     """Cut each key's arriving rows, in order, into consecutive blocks of ``n``.
 
     ``columns`` is the DDL of the carried columns (key and order included).
-    Each micro-batch adds the key's pending rows of earlier batches (fewer
-    than ``n``) to its own rows, numbers them with the balanced positions
-    scan, passes the rows of completed blocks, with their ``window_no``, to
-    ``finish``, and keeps the rest pending. A per-key counter table numbers
-    blocks across batches. An unfinished block is never emitted.
+    Between batches a key carries the rows of its unfinished block and the
+    last row before it, marked ``emitted``. That row counts for all rows up to
+    itself (``step``), so a running sum of steps numbers the key's rows across
+    batches. The rows of completed blocks go to ``finish`` with their
+    ``window_no``. An unfinished block is never emitted.
     """
     names = [c.strip().split()[0] for c in columns.split(",")]
     table = BatchTable(f"{folder}/result")
-    counters = KeyedStateTable(f"{folder}/counters", f"{key} STRING, last BIGINT, windows BIGINT")
-    pending = KeyedStateTable(f"{folder}/pending", columns)
+    state = KeyedStateTable(f"{folder}/state", f"{columns}, step BIGINT, emitted BOOLEAN")
 
     @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev, held = counters.read(spark, batch_id), pending.read(spark, batch_id)
-        _check_rising(batch, prev, key, order)
-        rows = batch.select(*names).unionByName(held)
-        totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.max(order).alias("_last"))
-        numbered = (scan.positions(rows, key, order, out="_pos")
-                    .join(totals, key).join(prev.select(key, "windows"), key, "left"))
-        in_full = F.col("_pos") <= (F.col("_rows") / F.lit(n)).cast("long") * F.lit(n)
-        window_no = F.coalesce(F.col("windows"), F.lit(0)) + ((F.col("_pos") - 1) / F.lit(n)).cast("long")
-        table.write(finish(numbered.filter(in_full).select(*names, window_no.alias("window_no"))), batch_id)
-        pending.write(numbered.filter(~in_full).select(*names), batch_id)
-        merged = prev.alias("p").join(totals.alias("t"), key, "full")
-        counters.write(merged.select(
-            key, F.greatest("p.last", "t._last").alias("last"),
-            (F.coalesce(F.col("p.windows"), F.lit(0))
-             + F.coalesce((F.col("t._rows") / F.lit(n)).cast("long"), F.lit(0))).alias("windows")), batch_id)
+        before = state.read(batch.sparkSession, batch_id)
+        _check_rising(batch, before, key, order)
+        new = [F.lit(1).cast("long").alias("step"), F.lit(False).alias("emitted")]
+        rows = batch.select(*names, *new).unionByName(before)
+        numbered = scan.running(rows, key, order, "sum", value=F.col("step"), out="pos").withColumn(
+            "window_no", F.floor((F.col("pos") - 1) / F.lit(n)))
+        cut = numbered.withColumn("full", F.max("pos").over(Window.partitionBy(key, "window_no"))
+                                  == (F.col("window_no") + 1) * n).persist()
+        table.write(finish(cut.filter("full AND NOT emitted").select(*names, "window_no")), batch_id)
+        last = F.struct(*[c for c in names if c != key], F.col("pos").alias("step"), F.lit(True).alias("emitted"))
+        closed = cut.filter("full").groupBy(key).agg(F.max_by(last, order).alias("last"))
+        state.write(cut.filter("NOT full").select(*names, *new).unionByName(closed.select(key, "last.*")), batch_id)
+        cut.unpersist()
 
     run_available_now(stream, f"{folder}/checkpoint", each)
 
@@ -235,28 +250,6 @@ def score_window_job(scores: DataFrame, folder: str, n: int = 5) -> None:
 
 # --- event-time windows ----------------------------------------------------
 
-def hot_items_job(log: DataFrame, folder: str, n: int = 5, delay: str = "3 hours") -> None:
-    """Top ``n`` items per one-hour window sliding by five minutes, emitted once per window.
-
-    Counts are kept per (window, item) in state until the watermark (latest
-    event time minus ``delay``) passes the window end; then the window is
-    final, appended once, and ranked within its batch. Views later than the
-    delay are dropped.
-    """
-    views = (log.filter(F.col("behavior") == VIEW)
-                .select("item_id", epoch_time(F.col("ts")).alias("event_time"))
-                .withWatermark("event_time", delay))
-    counts = views.groupBy(F.window("event_time", "1 hour", "5 minutes"), "item_id").count()
-    table = BatchTable(f"{folder}/result")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("window.end").alias("window_end"), "item_id", F.col("count").alias("cnt"))
-        w = Window.partitionBy("window_end").orderBy(F.desc("cnt"), F.asc("item_id"))
-        table.write(rows.withColumn("rnk", F.row_number().over(w)).filter(F.col("rnk") <= n), batch_id)
-
-    run_available_now(counts, f"{folder}/checkpoint", each)
-
-
 def tumbling_min_job(lines: DataFrame, folder: str, size: str = "15 seconds", delay: str = "1 hour") -> None:
     """Per sensor and tumbling event-time window: lowest temperature and last-arrived ts.
 
@@ -286,72 +279,94 @@ def running_word_count_job(lines: DataFrame, folder: str) -> None:
     run_available_now(counts, f"{folder}/checkpoint", table.write, output_mode="update")
 
 
-def sensor_count_index_job(lines: DataFrame, folder: str) -> None:
-    """Count CSV records per sensor and upsert one document per sensor into the index.
+def sensor_count_index_job(lines: DataFrame, folder: str, index: str = "sensor",
+                           send: Callable[[DataFrame, str], None] | None = None) -> None:
+    """Count CSV records per sensor and upsert one document per sensor into ``index``.
 
-    The index here is a table upserted by id (the latest batch's document of
-    an id wins); ``eventide.sinks.index.send_bulk`` sends the same documents
-    to a search service.
+    The index is the table ``<folder>/<index>``, upserted by id. ``send(docs,
+    index)`` gets each batch's documents as well, for example to pass them to
+    a search service with ``eventide.sinks.index.send_bulk``; a replayed batch
+    sends the same upserts again.
     """
     records = sensor.csv_records(lines.select("line_no", "line"))
     counts = records.filter(F.col("reason").isNull()).groupBy("id").agg(F.count(F.lit(1)).alias("counts"))
-    index = BatchTable(f"{folder}/index")
+    table = KeyedStateTable(f"{folder}/{index}", INDEX_DOCUMENT)
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        index.write(documents(batch, "id", ["id", "counts"]), batch_id)
+        docs = documents(batch, "id", ["id", "counts"])
+        table.upsert(docs, ["id"], batch_id)
+        if send is not None:
+            send(docs, index)
 
     run_available_now(counts, f"{folder}/checkpoint", each, output_mode="update")
 
 
+INDEX_DOCUMENT = "id STRING, counts BIGINT, doc STRING"
+
+
 def sensor_temp_upsert_job(lines: DataFrame, table: str, folder: str,
                            also: Callable[[DataFrame, int], None] | None = None) -> None:
     """After every batch, upsert each sensor's newest reading into ``table``.
 
-    Replaying a batch upserts the same values again, which leaves the table
-    unchanged. ``also`` receives each batch's (id, temp) rows as well, for
-    example ``sinks.jdbc.jdbc_batch_writer(url, "sensor_temp")`` to keep a
-    relational copy.
+    The newest reading is the one with the largest ``line_no`` so far, so a
+    file that arrives late can't replace a newer reading. Replaying a batch
+    upserts the same values again, which leaves the table unchanged. ``also``
+    receives the (id, temp) rows of the batch's sensors as well, for example
+    ``sinks.jdbc.jdbc_batch_writer(url, "sensor_temp")`` to keep a relational
+    copy.
     """
-    readings = _readings(lines)
+    newest = KeyedStateTable(f"{folder}/newest", "id STRING, line_no BIGINT, temp DOUBLE")
+    live: list[str] = []
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("id").agg(F.max_by("temperature", "line_no").alias("temp"))
-        merged = merge_replacing(batch.sparkSession.table(table), latest, ["id"])
-        replace_table_contents(batch.sparkSession, table, merged)
+        spark = batch.sparkSession
+        rows = batch.select("id", "line_no", F.col("temperature").alias("temp")).unionByName(
+            newest.read(spark, batch_id))
+        newest.write(rows.groupBy("id").agg(F.max("line_no").alias("line_no"),
+                                            F.max_by("temp", "line_no").alias("temp")), batch_id)
+        latest = newest.read(spark, batch_id + 1).select("id", "temp")
+        live.append(replace_table_contents(spark, table, merge_replacing(spark.table(table), latest, ["id"])))
+        if len(live) > 1:  # the snapshot that this run wrote before is out of use
+            remove_snapshot(spark, live.pop(0))
         if also is not None:
-            also(latest, batch_id)
+            also(latest.join(batch.select("id").distinct(), "id", "left_semi"), batch_id)
 
-    run_available_now(readings, f"{folder}/checkpoint", each)
+    run_available_now(_readings(lines), f"{folder}/checkpoint", each)
 
 
 def bitmap_visitors_job(log: DataFrame, folder: str, seed: int = VISITOR_SEED,
                         large: int = LARGE_CAP, small: int = SMALL_CAP) -> None:
     """Hourly occupied bitmap slots, kept up to date as views arrive (late ones included).
 
-    Streaming deduplication keeps the set of occupied (hour, bitmap, slot)
-    entries, so only a newly occupied slot passes it; the aggregation after
-    it keeps each hour's counts in state and, in update mode, emits the new
-    totals of the hours a batch touched. Each batch's totals replace that
-    hour's earlier row, so no batch reads the history of earlier ones.
+    Streaming deduplication keeps the set of occupied (hour, slot) pairs of
+    the large bitmap, so only a newly occupied slot passes it. The aggregation
+    after it keeps each hour's count and the small bitmap's slots, which are
+    the low bits of the large one's. After every batch, the counts of the
+    hours that it touched replace their earlier ones in ``<folder>/published``.
     """
-    views = log.filter(F.col("behavior") == VIEW)
     slot = decimal_slot(F.col("user_id"), seed, large)
-    entries = views.select(floor_to(F.col("ts"), 3600).alias("hour"), F.explode(F.array(
-        F.struct(F.lit("large").alias("bitmap"), slot.alias("slot")),
-        F.struct(F.lit("small").alias("bitmap"), slot.bitwiseAND(F.lit(small - 1)).alias("slot")))).alias("e"))
-    occupied = entries.select("hour", "e.bitmap", "e.slot").dropDuplicates(["hour", "bitmap", "slot"])
+    occupied = (log.filter(F.col("behavior") == VIEW)
+                   .select(floor_to(F.col("ts"), 3600).alias("hour"), slot.alias("slot"))
+                   .dropDuplicates(["hour", "slot"]))
     totals = occupied.groupBy("hour").agg(
-        F.count(F.when(F.col("bitmap") == "large", 1)).alias("slots_large"),
-        F.count(F.when(F.col("bitmap") == "small", 1)).alias("slots_small"))
-    published = BatchTable(f"{folder}/published")
+        F.count(F.lit(1)).alias("slots_large"),
+        F.collect_set(F.col("slot").bitwiseAND(F.lit(small - 1))).alias("low_bits"))
+    published = KeyedStateTable(f"{folder}/published", VISITOR_COUNTS)
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        published.write(batch.select(epoch_time(F.col("hour")).alias("window_start"),
-                                     "slots_large", "slots_small"), batch_id)
+        published.upsert(batch.select(
+            epoch_time(F.col("hour")).alias("window_start"), "slots_large",
+            F.size("low_bits").cast("long").alias("slots_small")), ["window_start"], batch_id)
 
     run_available_now(totals, f"{folder}/checkpoint", each, output_mode="update")
 
 
+VISITOR_COUNTS = "window_start TIMESTAMP, slots_large BIGINT, slots_small BIGINT"
+
+
 # --- the jobs over the raw tables -------------------------------------------
 
 def sensor_lines_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -397,11 +412,10 @@ def score_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, "student STRING, window_no BIGINT, last_subject STRING, total BIGINT, mean DOUBLE")
 
 
-def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "hot_items_stream")
-    hot_items_job(stream_table(spark, base_dir, "behavior_log"), folder)
-    return BatchTable(f"{folder}/result").rows(
-        spark, "window_end TIMESTAMP, item_id BIGINT, cnt BIGINT, rnk INT")
+def recent_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "recent_history_stream")
+    recent_history_job(stream_table(spark, base_dir, "sensor_lines"), folder)
+    return BatchTable(f"{folder}/result").rows(spark, "line_no BIGINT, id STRING, recent ARRAY<DOUBLE>")
 
 
 def tumbling_min_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,25 +434,21 @@ def running_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_count_index(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "sensor_count_index")
     sensor_count_index_job(stream_table(spark, base_dir, "sensor_lines"), folder)
-    return BatchTable(f"{folder}/index").latest(spark, ["id"], "id STRING, counts BIGINT, doc STRING")
+    return KeyedStateTable(f"{folder}/sensor", INDEX_DOCUMENT).current(spark)
 
 
 def sensor_temp_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert into a ``sensor_temp`` table declared over ``base_dir``'s table, in a database of its own."""
+    """Upsert into a ``sensor_temp`` table declared over ``base_dir``'s table for this run."""
     folder = new_run_dir(spark, "sensor_temp_upsert_stream")
-    database = "eventide_" + folder.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
-    table = f"{database}.sensor_temp"
-    declare_table(spark, table, table_path(base_dir, "sensor_temp"))
-    sensor_temp_upsert_job(stream_table(spark, base_dir, "sensor_lines"), table, folder)
-    return spark.table(table)
+    with declared_for_now(spark, "sensor_temp", SENSOR_TEMP, table_path(base_dir, "sensor_temp")) as table:
+        sensor_temp_upsert_job(stream_table(spark, base_dir, "sensor_lines"), table, folder)
+        return contents(spark, table_location(spark, table), SENSOR_TEMP)
 
 
 def unique_visitors_bitmap_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "unique_visitors_bitmap_stream")
     bitmap_visitors_job(stream_table(spark, base_dir, "behavior_log"), folder)
-    return BatchTable(f"{folder}/published").latest(
-        spark, ["window_start"], "window_start TIMESTAMP, slots_large BIGINT, slots_small BIGINT")
+    return KeyedStateTable(f"{folder}/published", VISITOR_COUNTS).current(spark)
 
 
 # DuckDB statements for the final results of the jobs whose batch twins do not

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.operators.upsert import merge_replacing
 from eventide.session import apply_streaming_defaults
 
 BATCH_COL = "batch_id"
@@ -106,6 +107,20 @@ class KeyedStateTable:
             raise RuntimeError(f"state for batch {batch_id} expected from batch {batch_id - 1}, found {stamps}")
         return prev.drop(BATCH_COL)
 
+    def newest_batch(self, spark: SparkSession) -> int:
+        """The batch that wrote last (the table must not have become empty)."""
+        stamps = spark.read.schema(f"{BATCH_COL} BIGINT").option("recursiveFileLookup", "true").parquet(self.path)
+        newest = stamps.agg(F.max(BATCH_COL)).first()[0]
+        return -1 if newest is None else newest
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table as the last batch left it."""
+        return self.read(spark, self.newest_batch(spark) + 1)
+
+    def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
+        """Replace the rows of the keys in ``updates``; a replayed batch does the same again."""
+        self.write(merge_replacing(self.read(updates.sparkSession, batch_id), updates, keys), batch_id)
+
     def write(self, state: DataFrame, batch_id: int) -> None:
         state.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             self._folder(batch_id))

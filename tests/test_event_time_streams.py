@@ -14,7 +14,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import BEHAVIOR_LOG, SENSOR_LINES
-from eventide.streaming.jobs import hot_items_job, tumbling_min_job
+from eventide.streaming.hot_windows import hot_items_job
+from eventide.streaming.jobs import tumbling_min_job
 from eventide.streaming.runner import BatchTable
 
 HOUR = 3600

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from eventide.plans import hot_items, scores, sensors, traffic, words
-from eventide.streaming import jobs
+from eventide.plans import hot_items, purchases, scores, sensors, traffic, words
+from eventide.streaming import hot_windows, jobs, silences
 
 from .oracle import assert_same, duck
 
@@ -45,6 +45,8 @@ BATCH = [
     (words.clean_lines, words.CLEAN_LINES_SQL),
     (words.clean_word_count, words.CLEAN_WORD_COUNT_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
+    (purchases.item_conversion, purchases.ITEM_CONVERSION_SQL),
+    (purchases.bought_together, purchases.BOUGHT_TOGETHER_SQL),
     (traffic.hourly_page_views, traffic.HOURLY_PAGE_VIEWS_SQL),
     (traffic.unique_visitors_hourly, traffic.UNIQUE_VISITORS_HOURLY_SQL),
     (traffic.unique_visitors_bitmap, traffic.UNIQUE_VISITORS_BITMAP_SQL),
@@ -58,6 +60,10 @@ STREAMS = [
     (jobs.running_min_stream, sensors.RUNNING_MIN_READING_SQL),
     (jobs.previous_value_stream, sensors.SENSOR_PREVIOUS_VALUE_SQL),
     (jobs.count_window_stream, sensors.COUNT_WINDOW_MIN_READING_SQL),
+    (jobs.recent_history_stream, sensors.SENSOR_RECENT_HISTORY_SQL),
+    (silences.silent_sensor_alerts, silences.SILENT_SENSOR_ALERTS_SQL),
+    (hot_windows.hot_items_stream, hot_items.HOT_ITEMS_TOP5_SQL),
+    (hot_windows.hot_items_late_side_output, hot_windows.HOT_ITEMS_LATE_SIDE_OUTPUT_SQL),
     (jobs.score_window_stream, scores.SCORE_WINDOW_SUMMARY_SQL),
     (jobs.running_word_count_stream, words.WORD_COUNT_SQL),
     (jobs.sensor_count_index, jobs.SENSOR_COUNT_INDEX_SQL),

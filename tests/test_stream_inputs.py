@@ -34,7 +34,7 @@ def test_missing_state_is_an_error_after_the_first_batch(spark, tmp_path):
 def test_a_place_that_comes_twice_in_one_batch_is_an_error(spark):
     batch = spark.createDataFrame([("s1", 1), ("s1", 2), ("s1", 2)], "id string, line_no long")
     with pytest.raises(OrderError, match="line_no 2"):
-        _check_rising(batch, spark.createDataFrame([], "id string, last long"), "id", "line_no")
+        _check_rising(batch, spark.createDataFrame([], "id string, line_no long"), "id", "line_no")
 
 
 def test_decimal_numbers_and_control_characters(spark):
