@@ -25,6 +25,7 @@ from eventide.session import ship_code_with_tasks, table_path
 DECAY = 0.8  # what one foreign byte inside a match leaves of it
 SAMPLE = 4000  # labelled texts that are fitted on, half of each label where there are enough
 LANDMARKS = 48
+FULL = 32
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -72,14 +73,19 @@ def subsequence_match(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, la
 
 
 def text_features(column, landmarks: list[bytes]) -> np.ndarray:
-    """For every text and landmark, the match of the text's most similar word."""
+    """For every text, how well each landmark matches its most similar word, then its words on average.
+
+    The average tells a text full of insults from one that holds such letters
+    once by chance. It is scaled to reach 1 where one word in ``FULL`` matches.
+    """
     texts = Texts(column)
     texts.data = _LOWER[texts.data]
     starts, ends, owner = texts.words()
-    out = np.zeros((len(texts), len(landmarks)))
+    out = np.zeros((len(texts), 2 * len(landmarks)))
     if not len(starts):
         return out
     _, word, which = np.unique(range_hash(running(texts.byte_codes()), starts, ends), return_index=True, return_inverse=True)
+    n_words = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
     starts, ends = starts[word], ends[word]
     bounds = np.append(0, np.cumsum(ends - starts))
     data = texts.data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)]
@@ -95,18 +101,29 @@ def text_features(column, landmarks: list[bytes]) -> np.ndarray:
         hit = match[which]
         used = np.flatnonzero(hit)
         np.maximum.at(out[:, k], owner[used], hit[used])
+        total = np.bincount(owner[used], hit[used], len(texts))
+        out[:, len(landmarks) + k] = np.minimum(total / n_words * FULL, 1)
     return out
 
 
+def _frequent_stems(text: str) -> set[str]:
+    """Word beginnings that at least one word in a hundred of the text has."""
+    words = Counter(re.findall(r"[^\W\d_]{3,}", text.lower()))
+    stems: Counter[str] = Counter()
+    for word, n in words.items():
+        for size in range(min(len(word), 4), min(len(word), 12) + 1):
+            stems[word[:size]] += n
+    least = words.total() / 100
+    return {stem for stem, n in stems.items() if n >= least}
+
+
 def find_landmarks(texts: list[str], toxic: np.ndarray, most: int = LANDMARKS) -> list[bytes]:
-    """Beginnings of words that many toxic texts hold and hardly any other text does."""
-    words = [set(re.findall(r"[^\W\d_]{3,}", t.lower())) for t in texts]
-    harmless = Counter(w for ws, x in zip(words, toxic, strict=True) if not x for w in ws)
-    suspect = [{w for w in ws if w not in harmless} for ws, x in zip(words, toxic, strict=True) if x]
-    harmless_stems = Counter(w[:n] for w in harmless for n in range(3, min(len(w), 12) + 1))
-    stems = Counter(stem for ws in suspect for stem in {w[:n] for w in ws for n in range(min(len(w), 4), min(len(w), 12) + 1)})
-    least = max(2, len(suspect) // 50)
-    gains = {stem: n - 3 * harmless_stems[stem] for stem, n in stems.items() if n - 3 * harmless_stems[stem] >= least}
+    """Beginnings of words that are frequent in many toxic texts and in hardly any other."""
+    held = [Counter(), Counter()]
+    for text, label in zip(texts, toxic, strict=True):
+        held[int(label)].update(_frequent_stems(text))
+    least = max(2, int(toxic.sum()) // 50)
+    gains = {stem: n - 3 * held[0][stem] for stem, n in held[1].items() if n - 3 * held[0][stem] >= least}
     found: list[str] = []
     for stem in sorted(gains, key=lambda x: (-gains[x], -len(x), x)):
         if len(found) < most and not any(stem.startswith(f) or f.startswith(stem) for f in found):
@@ -157,9 +174,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> St
     landmarks = find_landmarks([t or "" for t in rows["text"].to_pylist()], toxic)
     if not landmarks:
         return None
-    between = text_features(pa.array([x.decode() for x in landmarks]), landmarks)
+    between = text_features(pa.array([x.decode() for x in landmarks]), landmarks)[:, : len(landmarks)]
     values, vectors = np.linalg.eigh(between @ between.T)
-    nystroem = between.T @ (vectors / np.sqrt(np.maximum(values, 1e-9))) @ vectors.T
+    nystroem = np.kron(np.eye(2), between.T @ (vectors / np.sqrt(np.maximum(values, 1e-9))) @ vectors.T)
     features = np.concatenate([text_features(rows["text"].slice(i, 500), landmarks) for i in range(0, len(toxic), 500)]) @ nystroem
     weights, bias = _fit_plane(features, np.where(toxic, 1.0, -1.0))
     return StringKernelModel(landmarks, nystroem, weights, bias, *_calibrate(features @ weights + bias, toxic))
