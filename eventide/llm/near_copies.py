@@ -126,6 +126,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             size = rows["n_shingles"].to_numpy()
             values = joined(rows["sketch"], np.uint64)
             bounds = np.append(0, np.cumsum(np.minimum(size, SKETCH)))
+            listed_to = np.minimum(bounds[:-1] + LISTS, bounds[1:])  # a small set has fewer values than lists
             # A sketch knows nothing above its largest value, unless it holds the whole set.
             reach = np.where(size > SKETCH, values[bounds[1:] - 1], np.uint64(2**64 - 1))
             own = rows["list"][0].as_py() % 2**64
@@ -141,9 +142,9 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 theirs = np.array([np.searchsorted(values[bounds[j]: bounds[j + 1]], x, "right") for j, x in zip(later, limit, strict=True)])
                 hit = later[shared >= (similarity - SLACK) * (mine + theirs - shared)]
                 # A pair of several common lists is left to the first.
-                below = values[bounds[i]: bounds[i] + LISTS]
+                below = values[bounds[i]: listed_to[i]]
                 below = below[below < own]
-                hit = [j for j in hit if not np.isin(below, values[bounds[j]: bounds[j] + LISTS]).any()] if len(below) else hit
+                hit = [j for j in hit if not np.isin(below, values[bounds[j]: listed_to[j]]).any()] if len(below) else hit
                 near[hit] = True
                 near[i] |= len(hit) > 0
             chosen.append(rows.filter(pa.array(near)).select([c.split()[0] for c in task_columns.split(", ")]))

@@ -53,6 +53,15 @@ def test_groups_are_complete(make_docs, monkeypatch):
         assert {r.doc_id: tuple(r)[1:] for r in got} == want
 
 
+def test_short_texts_that_differ_by_an_end_word(make_docs):
+    rng, rows = random.Random(6), []
+    for i in range(0, 1200, 2):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(rng.randint(11, 13))]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(rng.choice([words[1:], words[:-1]])))]
+    got = near_copies.find_near_copies(make_docs(rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_ids_missing_ids_and_empty_tables(make_docs):
     rows = [(5, "a b c d e f"), (5, "other words"), (7, "A b c d e f"), (3, "Other words"), (None, "a b c d e f")]
     got = sorted(tuple(r) for r in near_copies.find_near_copies(make_docs(rows)).collect())
