@@ -12,6 +12,8 @@ copies cost no more than one.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,7 @@ from eventide.session import new_run_dir, ship_code_with_tasks, table_path
 
 SHINGLE = 5
 SKETCH = 64  # values in a sketch
-LISTS = 8  # smallest values under which a document is listed; similar pairs miss all of them once in millions
-SLACK = 0.22  # five standard errors of an estimate from 64 values
+MISSED = 3e-7  # chance, at most, that a pair just similar enough has no inverted list in common
 TOGETHER = 2000  # documents of one inverted list that a task compares with as many others
 
 
@@ -48,14 +49,14 @@ def _contents(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(np.diff(np.append(np.uint64(0), np.cumsum(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5))))[bounds])).view(np.int64)
 
 
-def _sketches(batches):
+def _sketches(batches, lists: int):
     for block in in_blocks(batches, ["doc_id", "text"]):
         values, bounds = shingle_sets(block.column("text"))
         rows = [values[a: min(b, a + SKETCH)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        lists = [r[:LISTS].view(np.int64) for r in rows]
+        listed = [r[:lists].view(np.int64) for r in rows]
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(np.diff(bounds)), pa.array(_contents(values, bounds)),
-             pa.array(lists, pa.list_(pa.int64())), pa.array([r.tobytes() for r in rows], pa.binary())],
+             pa.array(listed, pa.list_(pa.int64())), pa.array([r.tobytes() for r in rows], pa.binary())],
             ["doc_id", "n_shingles", "content", "lists", "sketch"])
 
 
@@ -102,8 +103,11 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     ship_code_with_tasks()
     spark, buckets = docs.sparkSession, bucket_count(docs)
     folder, percent = new_run_dir(spark, "near-copies"), round(100 * similarity)
+    # How many of its smallest values a document is listed under; a similar pair differs in each with a chance of 1 - similarity at most.
+    lists = math.ceil(math.log(MISSED) / math.log(max(1 - similarity, MISSED)))
+    slack = 5 * math.sqrt(similarity * (1 - similarity) / SKETCH)  # five standard errors of an estimate
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    (texts.mapInArrow(_sketches, "doc_id long, n_shingles long, content long, lists array<long>, sketch binary")
+    (texts.mapInArrow(lambda batches: _sketches(batches, lists), "doc_id long, n_shingles long, content long, lists array<long>, sketch binary")
      .write.parquet(f"{folder}/sketches"))
     sketches = spark.read.parquet(f"{folder}/sketches")
 
@@ -126,7 +130,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             size = rows["n_shingles"].to_numpy()
             values = joined(rows["sketch"], np.uint64)
             bounds = np.append(0, np.cumsum(np.minimum(size, SKETCH)))
-            listed_to = np.minimum(bounds[:-1] + LISTS, bounds[1:])  # a small set has fewer values than lists
+            listed_to = np.minimum(bounds[:-1] + lists, bounds[1:])  # a small set has fewer values than lists
             # A sketch knows nothing above its largest value, unless it holds the whole set.
             reach = np.where(size > SKETCH, values[bounds[1:] - 1], np.uint64(2**64 - 1))
             own = rows["list"][0].as_py() % 2**64
@@ -140,7 +144,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 limit = np.minimum(reach[i], reach[later])
                 mine = np.searchsorted(values[bounds[i]: bounds[i + 1]], limit, "right")
                 theirs = np.array([np.searchsorted(values[bounds[j]: bounds[j + 1]], x, "right") for j, x in zip(later, limit, strict=True)])
-                hit = later[shared >= (similarity - SLACK) * (mine + theirs - shared)]
+                hit = later[shared >= (similarity - slack) * (mine + theirs - shared)]
                 # A pair of several common lists is left to the first.
                 below = values[bounds[i]: listed_to[i]]
                 below = below[below < own]

@@ -29,3 +29,10 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
         empty = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)
         result = stage(spark, empty, str(tmp_path))
         assert result.columns == columns and result.count() == 0
+
+
+def test_near_copies_are_dropped_from_a_similarity_of_four_fifths(spark):
+    words = [f"w{k}" for k in range(60)]
+    texts = [words, [*words[:30], "new", *words[31:]], [*words[:20], "new", *words[21:40], "new", *words[41:]]]  # 51 of 61 and 46 of 66 shingles shared
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
