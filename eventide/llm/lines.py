@@ -4,7 +4,8 @@ Two lines within one word edit become equal when the right word is deleted, so
 lines are joined on hashes of their deletion variants. As most lines have no
 partner, only lines that share their first or last half with another line emit
 variants: one edit leaves one half as it was. The place of the deleted word
-travels along and tells one edit from two.
+travels along and tells one edit from two. Short lines, of which one edit would
+leave little, are joined on the hash of all their words alone.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from eventide.session import ship_code_with_tasks, table_path
 VARIANT = "bucket int, docs binary, lines binary, keys binary, gaps binary"
 VARIANT_ARROW = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("docs", "lines", "keys", "gaps"))])
 WHOLE = -1  # the gap of a line without a deleted word
+FIRST, LAST, ALL = range(3)  # the part of a line by which it finds its partners
 
 
 class _Lines:
@@ -47,34 +49,38 @@ class _Lines:
         self.size = np.searchsorted(starts, self.ends) - self.first
 
 
-def _halves(lines: _Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line, half (0 first, 1 last) and key of the halves by which a line can find its partners.
+def _parts(lines: _Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, part and key of the parts by which a line can find its partners.
 
     A pair is compared by the length of its longer line, so every line takes
-    part under its own length and under the next.
+    part under its own length and under the next. Lines of fewer than
+    ``min_words`` words only have partners that equal them.
     """
+    line = np.flatnonzero((lines.size > 0) & (lines.size < min_words))
+    out = [(line, np.full(len(line), ALL), ~range_hash(lines.words, lines.first[line], lines.first[line] + lines.size[line]))]
     line = np.flatnonzero(lines.size >= min_words)
-    out = []
     for longer in (0, 1):
         length = lines.size[line] + longer
         head = length // 2
         start, end = lines.first[line], lines.first[line] + lines.size[line]
-        for side, a, b in ((0, start, start + head), (1, end - (length - head), end)):
-            out.append((line, np.full(len(line), side), range_hash(lines.words, a, b) ^ mix((length * 2 + side).astype(np.uint64))))
+        for part, a, b in ((FIRST, start, start + head), (LAST, end - (length - head), end)):
+            out.append((line, np.full(len(line), part), range_hash(lines.words, a, b) ^ mix((length * 2 + part).astype(np.uint64))))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def _variants(lines: _Lines, line: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line, gap and key of the lines and of their variants with a word deleted outside the shared half."""
+def _variants(lines: _Lines, line: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, gap and key of the lines and of their variants with a word deleted outside the shared part."""
     size = lines.size[line]
-    low, n = np.where(side == 0, size // 2, 0), np.where(side == 0, size - size // 2, size // 2)
+    low, n = np.where(part == FIRST, size // 2, 0), np.choose(part, [size - size // 2, size // 2, 0])
     gap = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)
-    whole = np.unique(line)
+    whole, at = np.unique(line, return_index=True)
     start, end = lines.first[whole], lines.first[whole] + lines.size[whole]
+    key = range_hash(lines.words, start, end)
+    key = np.where(part[at] == ALL, ~key, key)  # a short line must not meet the variants of longer ones
     line = np.repeat(line, n)
     first, last = lines.first[line], lines.first[line] + lines.size[line]
     return (np.append(line, whole), np.append(gap, np.full(len(whole), WHOLE)),
-            np.append(gapped_hash(lines.words, first, first + gap, last), range_hash(lines.words, start, end)))
+            np.append(gapped_hash(lines.words, first, first + gap, last), key))
 
 
 def _earlier(docs: np.ndarray, lines: np.ndarray, keys: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +106,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
 
     An edit changes, adds or deletes one word; white space doesn't count. Earlier
     means a smaller ``doc_id``, or a place further up in the same document. Lines
-    of fewer than ``min_words`` words always stay. Lines are judged on the texts
-    as given, so the first of a chain of similar lines removes only its own
+    of fewer than ``min_words`` words go only if an earlier line has the same
+    words, and lines without a word always stay. Lines are judged on the texts as
+    given, so the first of a chain of similar lines removes only its own
     neighbours.
 
     Returns per document ``doc_id``, ``n_lines``, ``n_removed``, ``kept`` (the other
@@ -115,10 +122,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
     buckets = matches.bucket_count(docs)
     texts = matches.with_home(docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row")), buckets)
 
-    def find_halves(batches):
+    def find_parts(batches):
         for block in in_blocks(batches, ["doc_id", "text"]):
             lines = _Lines(block.column("text"))
-            line, _, key = _halves(lines, min_words)
+            line, _, key = _parts(lines, min_words)
             doc, key = distinct(lines.owner[line], key)
             if (asked := matches.request(block.column("doc_id").to_numpy()[doc], key, None, buckets)) is not None:
                 yield asked
@@ -127,21 +134,21 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
         lines, ids = _Lines(table["text"]), table["doc_id"].to_numpy()
         place = np.arange(len(lines.owner)) - matches.origins(ids, lines.owner)[lines.owner]
         # Of equal lines in this block, which are common, only the first looks for others.
-        long = np.flatnonzero(lines.size >= min_words)
-        content = range_hash(lines.words, lines.first[long], lines.first[long] + lines.size[long])
-        order = np.lexsort((place[long], ids[lines.owner[long]], content))
+        worded = np.flatnonzero(lines.size)
+        content = range_hash(lines.words, lines.first[worded], lines.first[worded] + lines.size[worded])
+        order = np.lexsort((place[worded], ids[lines.owner[worded]], content))
         first, _ = runs(content[order], content[order])
         again = np.ones(len(lines.owner), bool)
-        again[long[order[first]]] = False
-        line, side, key = _halves(lines, min_words)
-        line, side, key = (x[~again[line]] for x in (line, side, key))
+        again[worded[order[first]]] = False
+        line, part, key = _parts(lines, min_words)
+        line, part, key = (x[~again[line]] for x in (line, part, key))
         _, which, count = np.unique(key, return_inverse=True, return_counts=True)
         take = (count[which] > 1) | np.isin(key.astype(np.uint32), shared)
-        chosen = np.unique(line[take] * 2 + side[take])
-        line, gap, key = _variants(lines, chosen // 2, chosen % 2)
+        chosen = np.unique(line[take] * 3 + part[take])
+        line, gap, key = _variants(lines, chosen // 3, chosen % 3)
         order = np.argsort(key)
         line, gap, key = line[order], gap[order], key[order]
-        repeats = np.intersect1d(np.flatnonzero(again), long)
+        repeats = np.intersect1d(np.flatnonzero(again), worded)
         spot = np.append(matches.key_bucket(key, buckets), np.full(len(repeats), buckets))
         line = np.append(line, repeats)
         cuts = np.append(np.flatnonzero(np.append(True, spot[1:] != spot[:-1])), len(spot)) if len(spot) else np.zeros(1, int)
@@ -177,8 +184,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
             "doc_id": table["doc_id"], "n_lines": np.diff(first), "n_removed": np.diff(np.append(0, np.cumsum(gone))[first]),
             "kept": packed(texts.data[keep], np.append(0, np.cumsum(keep))[texts.bounds], pa.string()), "row": table["row"]})
 
-    halves = matches.answer(texts.mapInArrow(find_halves, matches.REQUEST), buckets, anyone=True)
-    variants = matches.with_replies(texts, halves, vary, VARIANT)
+    parts = matches.answer(texts.mapInArrow(find_parts, matches.REQUEST), buckets, anyone=True)
+    variants = matches.with_replies(texts, parts, vary, VARIANT)
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_lines", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType()), texts.schema["row"]])
     return matches.with_replies(texts, variants.groupBy("bucket").applyInArrow(compare, matches.REPLY), remove, schema)

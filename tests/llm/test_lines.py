@@ -20,14 +20,14 @@ def _brute(rows, min_words):
     lines = [(i, n, x, x.split()) for i, t in sorted(rows) for n, x in enumerate((t or "").split("\n"))]
     out = {i: [] for i, _ in rows}
     for k, (i, _, x, w) in enumerate(lines):
-        if len(w) < min_words or not any(len(v) >= min_words and _within_one(v, w) for _, _, _, v in lines[:k]):
+        if not w or not any(v == w or min(len(v), len(w)) >= min_words and _within_one(v, w) for _, _, _, v in lines[:k]):
             out[i].append(x)
     return {i: "\n".join(x) for i, x in out.items()}
 
 
 def test_lines_within_one_edit_are_removed(make_docs):
     rng = random.Random(5)
-    base = [[rng.choice("abcdefgh") for _ in range(rng.randint(4, 12))] for _ in range(25)]
+    base = [[rng.choice("abcdefgh") for _ in range(rng.randint(3, 12))] for _ in range(40)]
 
     def line():
         words = list(rng.choice(base))
