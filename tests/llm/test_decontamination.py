@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from eventide.llm import decontamination
 from eventide.llm.decontamination import find_benchmark_items
 
 
@@ -40,3 +41,11 @@ def test_empty_tables(make_docs, spark):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert find_benchmark_items(make_docs([]), items).count() == 0
     assert find_benchmark_items(make_docs([(1, "a b c d e f")]), items.limit(0)).count() == 0
+
+
+def test_items_are_prepared_by_several_tasks(spark, make_docs, monkeypatch, tmp_path):
+    monkeypatch.setattr(decontamination, "new_run_dir", lambda *_: str(tmp_path))
+    items = spark.range(40).selectExpr("id AS item_id", "concat('one two three four five ', id) AS text").repartition(4)
+    found = find_benchmark_items(make_docs([(1, "One two three four five 7")]), items)
+    assert [r.item_id for r in found.collect()] == [7]
+    assert len(list(tmp_path.glob("sketches/part-*"))) > 1
