@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
 from eventide.session import table_path
 
 SEGMENT = 256  # turns rendered into one text
+RANGE = 4096  # values of ``turn`` whose rows one task numbers
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
@@ -29,7 +31,9 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     said = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"))
-    placed = said.withColumn("place", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "speaker", "said")) - 1)
+    # Rows without a turn come first, in a block of their own.
+    blocks = said.withColumn(scan.BLOCK, F.coalesce(F.floor(F.col("turn") / RANGE).cast("long"), F.lit(-2**63)))
+    placed = scan.positions(blocks, "conv_id", ["turn", "speaker", "said"], "place").withColumn("place", F.col("place") - 1)
     speakers = said.where("speaker <> 'system'").select("conv_id", F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker") == F.col("perspective")
     head = F.concat(F.lit("<|im_start|>"), F.when(own, "assistant").when(F.col("speaker") == "system", "system")

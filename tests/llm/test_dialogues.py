@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from eventide.llm import dialogues
 from eventide.llm.dialogues import rotate_perspectives
 
 SCHEMA = "conv_id long, turn long, role string, text string, segment string"
@@ -25,3 +26,13 @@ def test_long_dialogues_come_in_segments(spark):
     assert [(r.perspective, r.segment, r.n_turns) for r in got] == [(p, s, n) for p in "ab" for s, n in ((0, 256), (1, 256), (2, 88))]
     assert [r.rendered[m.start: m.end] for r in got[:3] for m in r.masks] == [f"{i}<|im_end|>" for i in range(0, 600, 2)]
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_turns_of_a_long_dialogue_are_numbered_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(dialogues, "RANGE", 100)
+    rows = [(1, i or None, "ab"[i % 2], str(i), "") for i in range(600)]
+    result = rotate_perspectives(spark.createDataFrame(rows, SCHEMA))
+    got = result.where("perspective = 'a'").orderBy("segment").collect()
+    assert [r.rendered[m.start: m.end] for r in got for m in r.masks] == [f"{i}<|im_end|>" for i in range(0, 600, 2)]
+    windows = [x for x in result._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in x and "said#" in x]
+    assert windows and all("_block#" in x for x in windows)
