@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,34 +24,68 @@ from eventide.session import new_run_dir, ship_code_with_tasks, table_path
 
 END = 2  # the token after every document
 BLOCK = 16_000_000  # bytes of text whose distinct words are tokenised together
+END_OF_WORD = b"\x7f"
+SIMPLE = regex.compile(r"[\x21-\x7e\xa1-\u024f]+")  # these letters have one form each, in lower case too
+# How word_bpe_49k splits words before merging bytes.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
-def load_tokenizer(vocabulary: str):
-    """The tokenizer of a file, with marks such as ``<|endoftext|>`` read as ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    import tokenizers
-
-    tokenizer = tokenizers.Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+class WordTokens:
+    """The tokens of single words under a tokenizer file that drops white space and marks the ends of words.
 
+    Words of Latin letters, digits and signs, which are most of a corpus, are
+    lower-cased, split and merged many at a time by ``tiktoken``, from the merges in the
+    same file. All other words, and those that hold a mark used for this, go to
+    ``tokenizers``, which needs far longer for each. Marks such as ``<|endoftext|>`` are ordinary text.
+    """
 
-def word_tokens(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+        import tiktoken
+        import tokenizers
+
+        self.tokenizer = tokenizers.Tokenizer.from_file(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        # The file writes bytes as letters: printable ones as themselves, the others as those from U+0100 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in printable]
+        letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(letters[c] for c in word.removesuffix("</w>")) + (END_OF_WORD if word.endswith("</w>") else b""): i
+                 for word, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if word not in special}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x7f\n]+\x7f|\n", mergeable_ranks=ranks, special_tokens={})
+        self.between = ranks[b"\n"]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words in one array, and where each word begins there."""
+        # One word a line. A line break is a token of its own here, as no word holds one.
+        simple = [w if SIMPLE.fullmatch(w) else "" for w in words]
+        marked = PIECES.sub("\\g<0>\x7f", "\n".join(simple).lower())
+        tokens = self.merges.encode_to_numpy(marked + "\n")
+        ends = np.flatnonzero(tokens == self.between)
+        sizes = np.diff(ends, prepend=-1) - 1
+        others = [i for i, w in enumerate(simple) if not w and words[i]]
+        if others:
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)]
+            tokens = np.insert(tokens, np.repeat(ends[others], list(map(len, ids))), [i for word in ids for i in word])
+            sizes[others] = list(map(len, ids))
+        first = np.cumsum(sizes + 1) - sizes - 1
+        return tokens, np.append(first, len(tokens))
+
+
+def word_tokens(texts: pa.Array, tokenizer: WordTokens) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all texts in one array, and where each text begins there.
 
-    Only for tokenizers that drop white space: there a word has the same tokens
-    wherever it stands, so every distinct word is tokenised once.
+    White space has no tokens, so a word has the same ones wherever it stands, and
+    every distinct word is tokenised once.
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    ids = [e.ids for low in range(0, len(distinct), 10_000)
-           for e in tokenizer.encode_batch_fast(distinct[low: low + 10_000], add_special_tokens=False)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
-    first = np.cumsum(sizes) - sizes
-    ends = np.append(0, np.cumsum(sizes[which]))
-    tokens = flat[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], sizes[which])]
+    which = coded.indices.to_numpy()
+    flat, first = tokenizer.encode(coded.dictionary.to_pylist())
+    sizes = np.diff(first)[which] - 1  # without the break after the word
+    ends = np.append(0, np.cumsum(sizes))
+    tokens = flat[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], sizes)]
     return tokens, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 
@@ -70,7 +105,7 @@ def token_stream(docs: DataFrame, vocabulary: str | None = None, end: int = END)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def tokenise(batches):
-        tokenizer, part, before = load_tokenizer(path), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = WordTokens(path), TaskContext.get().partitionId(), 0
         for block in in_blocks(batches, ["doc_id", "text"], BLOCK):
             tokens, bounds = word_tokens(block.column("text"), tokenizer)
             sizes = np.diff(bounds) + 1
