@@ -338,7 +338,7 @@ UNION ALL SELECT CAST(2 * k - 1 AS BIGINT), true, id, CAST(k AS BIGINT) FROM k W
 """
 
 # The message rule over the topic dump.
-_MESSAGES_SQL = r"""
+MESSAGES_SQL = r"""
 WITH d AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS body FROM sensor_feed
            WHERE value IS NOT NULL),
 f AS (SELECT *, string_split(body, ',') AS p FROM d WHERE body IS NOT NULL),
@@ -352,11 +352,11 @@ messages AS (
     AND regexp_full_match(te_t, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)'))
 """
 
-KAFKA_SENSOR_INGEST_SQL = _MESSAGES_SQL + """
+KAFKA_SENSOR_INGEST_SQL = MESSAGES_SQL + """
 SELECT "partition", "offset", id, ts, temperature, "timestamp"::TIMESTAMP AS "timestamp" FROM messages
 """
 
-SLIDING_ARRIVAL_MIN_SQL = _MESSAGES_SQL + """
+SLIDING_ARRIVAL_MIN_SQL = MESSAGES_SQL + """
 , k AS (SELECT *, epoch_us("timestamp") // 3000000 AS s,
                struct_pack(n := isnan(temperature), t := CASE WHEN isnan(temperature) THEN 0 ELSE temperature END)
                  AS key FROM messages),

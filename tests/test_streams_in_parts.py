@@ -17,7 +17,7 @@ from eventide.operators.upsert import declare_table
 from eventide.plans import scores, sensors, traffic, words
 from eventide.sinks.index import send_bulk
 from eventide.sources.tables import SCHEMAS, SENSOR_LINES, SENSOR_TEMP
-from eventide.streaming import hot_windows, jobs, silences
+from eventide.streaming import carts, class_leaders, feed_health, hot_windows, jobs, sensor_watch, silences
 from eventide.streaming.runner import BatchTable, KeyedStateTable
 
 from .oracle import assert_same, duck
@@ -49,6 +49,13 @@ CASES = {
         f"{f}/published", jobs.VISITOR_COUNTS).current(spark), traffic.UNIQUE_VISITORS_BITMAP_SQL),
     "index": ("sensor_lines", jobs.sensor_count_index_job, lambda spark, f: KeyedStateTable(
         f"{f}/sensor", jobs.INDEX_DOCUMENT).current(spark), jobs.SENSOR_COUNT_INDEX_SQL),
+    "spikes": ("sensor_lines", sensor_watch.spike_marks_job, _result(sensor_watch.MARKS), sensor_watch.SENSOR_SPIKE_MARKS_SQL),
+    "overheating": ("sensor_lines", sensor_watch.overheat_job, sensor_watch.current_alerts, sensor_watch.OVERHEAT_ALERTS_SQL),
+    "class leaders": ("class_scores", class_leaders.class_leader_job, _result(class_leaders.CHANGES, "changes"),
+                      class_leaders.CLASS_LEADER_CHANGELOG_SQL),
+    "carts": ("behavior_feed", carts.abandoned_carts_job, carts.current_carts, carts.ABANDONED_CARTS_SQL),
+    "feed health": ("sensor_feed", lambda s, f: feed_health.feed_health_job(s, f, clock=lambda: float("inf")),
+                    feed_health.current_health, feed_health.SENSOR_FEED_HEALTH_SQL),
 }
 
 
