@@ -32,15 +32,20 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+# A field in double quotes, where a doubled quote stands for one. The quantifiers never
+# step back, so that the length of a line doesn't matter.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+
+
 def csv_fields(line: Column) -> Column:
-    """Split a CSV record at commas outside double quotes.
+    """Split a CSV record at commas outside quoted fields.
 
     Quoted fields lose their surrounding quotes and doubled quotes inside them
-    become one quote, as in RFC 4180.
+    become one quote, as in RFC 4180. A quote elsewhere in a field is an ordinary
+    character.
     """
-    raw = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), F.lit(1))
     return F.transform(
         raw,
-        lambda f: F.when(f.rlike(r'^".*"$'),
-                         F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'))
+        lambda f: F.when(f.rlike(f"^{_QUOTED}$"), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
         .otherwise(f))

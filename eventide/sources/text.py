@@ -21,9 +21,11 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     ``\\r``. Where a file is stored in parts, in a folder ``file_name=<name>``,
     all its lines carry that name.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.input_file_name()
-    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
+    reader = spark.read.option("lineSep", "\n")
+    if "file_name" in reader.text(path).columns:
+        # Declared, as a name such as 007 would otherwise be read as a number.
+        return reader.schema("value STRING, file_name STRING").text(path).select("file_name", F.col("value").alias("line"))
+    return reader.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def words(line: Column) -> Column:

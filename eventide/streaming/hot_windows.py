@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import epoch_time, seconds
 from eventide.operators.ranking import top_n
-from eventide.plans.hot_items import views
+from eventide.plans.hot_items import VIEW, views
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchTable, KeyedStateTable, OrderError, persisted, run_available_now
+from eventide.streaming.runner import (END_OF_TIME, BatchTable, KeyedStateTable, OrderError, closable, close_stream,
+                                       persisted, run_available_now)
 
 SLICE = 300  # windows slide by one slice
 PER_WINDOW = 12  # slices in a window
@@ -120,11 +121,34 @@ def open_windows(spark: SparkSession, folder: str, n: int = 5, delay: str | int
                       F.col("slice") + PER_WINDOW, n)
 
 
+def top_items_job(log: DataFrame, folder: str, n: int = 5, delay: str = "3 hours") -> None:
+    """Top ``n`` items per one-hour window sliding by five minutes, emitted once the watermark passes a window.
+
+    Views are counted per item and five minutes first, and windows are added up
+    from these counts when their five minutes are over. Spark keeps both counts as
+    state only as long as they are needed. Views later than ``delay`` are dropped.
+    """
+    at = views(log).select("item_id", epoch_time(F.col("ts")).alias("at")).withWatermark("at", delay)
+    slices = at.groupBy(F.window("at", "5 minutes").alias("slice"), "item_id").agg(F.count("*").alias("cnt"))
+    counts = slices.groupBy(F.window(F.window_time("slice"), "1 hour", "5 minutes").alias("window"), "item_id").agg(F.sum("cnt").alias("cnt"))
+    result = BatchTable(f"{folder}/result")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.select(F.col("window.end").alias("window_end"), "item_id", "cnt")
+        result.write(top_n(closed, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n).select("window_end", "item_id", "cnt", "rnk"), batch_id)
+
+    run_available_now(counts, f"{folder}/checkpoint", each)
+
+
 def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five items of every window of the behaviour log, the last windows included."""
     folder = new_run_dir(spark, "hot_items_stream")
-    hot_items_job(stream_table(spark, base_dir, "behavior_log"), folder)
-    return BatchTable(f"{folder}/result").rows(spark, _TOP).unionByName(open_windows(spark, folder))
+    log = closable(stream_table(spark, base_dir, "behavior_log"), folder)
+    top_items_job(log, folder)
+    # A view in the far future moves the watermark past all others. Its own windows stay open.
+    close_stream(log, folder, item_id=0, behavior=VIEW, ts=END_OF_TIME)
+    top_items_job(log, folder)
+    return BatchTable(f"{folder}/result").rows(spark, _TOP)
 
 
 def hot_items_late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ from eventide.sinks.index import documents
 from eventide.sources import sensor
 from eventide.sources.tables import SENSOR_TEMP, stream_table
 from eventide.sources.text import words
-from eventide.streaming.runner import BatchTable, KeyedStateTable, OrderError, persisted, run_available_now
+from eventide.streaming.runner import (END_OF_TIME, BatchTable, KeyedStateTable, OrderError, closable, close_stream,
+                                       persisted, run_available_now)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "sensor",
@@ -419,8 +420,12 @@ def recent_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tumbling_min_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowest temperature per sensor and fifteen seconds, the last windows included."""
     folder = new_run_dir(spark, "tumbling_min_stream")
-    tumbling_min_job(stream_table(spark, base_dir, "sensor_lines"), folder)
+    lines = closable(stream_table(spark, base_dir, "sensor_lines"), folder)
+    tumbling_min_job(lines, folder)
+    close_stream(lines, folder, line=f"end,{END_OF_TIME},0")
+    tumbling_min_job(lines, folder)
     return BatchTable(f"{folder}/result").rows(
         spark, "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, temperature DOUBLE, ts BIGINT")
 

@@ -75,6 +75,26 @@ def run_available_now(stream: DataFrame, checkpoint: str,
     return query
 
 
+END_OF_TIME = 253_370_764_800  # the year 9999 in epoch seconds
+
+
+def closable(stream: DataFrame, folder: str) -> DataFrame:
+    """The stream, which ``close_stream`` can end with a last row.
+
+    Event time stands still when finite input ends, and what it has not passed
+    would never be emitted. A last row far in the future lets it pass everything.
+    """
+    spark = stream.sparkSession
+    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(f"{folder}/closing/open")
+    return stream.unionByName(spark.readStream.schema(stream.schema).parquet(f"{folder}/closing/*"))
+
+
+def close_stream(stream: DataFrame, folder: str, **last: object) -> None:
+    """Add the last row to a ``closable`` stream; the next run of its job reads it. Columns not named are null."""
+    row = tuple(last.get(c) for c in stream.columns)
+    stream.sparkSession.createDataFrame([row], stream.schema).write.mode("overwrite").parquet(f"{folder}/closing/end")
+
+
 class KeyedStateTable:
     """Per-key state carried from one micro-batch to the next, as a small table.
 

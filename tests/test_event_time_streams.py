@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import BEHAVIOR_LOG, SENSOR_LINES
-from eventide.streaming.hot_windows import hot_items_job
-from eventide.streaming.jobs import tumbling_min_job
+from eventide.streaming.hot_windows import hot_items_job, top_items_job
+from eventide.streaming.jobs import tumbling_min_job, tumbling_min_stream
 from eventide.streaming.runner import BatchTable
 
 HOUR = 3600
@@ -56,15 +57,16 @@ def _top5_brute(rows, watermark, size=HOUR, slide=300, n=5):
     return out
 
 
-def test_hot_items_stream_emits_each_closed_window_once(spark, tmp_path):
+@pytest.mark.parametrize("job", [hot_items_job, top_items_job])
+def test_hot_items_stream_emits_each_closed_window_once(spark, tmp_path, job):
     inputs, folder = str(tmp_path / "in"), str(tmp_path / "job")
     first, second = _views((0, 3 * HOUR, 40), (3 * HOUR, 6 * HOUR, 40))
     late = (3, 2, 1, "pv", 100)
     delay = HOUR
     _write_file(spark, first, BEHAVIOR_LOG, inputs, "part-1")
-    hot_items_job(_stream(spark, BEHAVIOR_LOG, inputs), folder, delay="1 hour")
+    job(_stream(spark, BEHAVIOR_LOG, inputs), folder, delay="1 hour")
     _write_file(spark, second + [late], BEHAVIOR_LOG, inputs, "part-2")
-    hot_items_job(_stream(spark, BEHAVIOR_LOG, inputs), folder, delay="1 hour")
+    job(_stream(spark, BEHAVIOR_LOG, inputs), folder, delay="1 hour")
 
     out = BatchTable(f"{folder}/result").rows(spark).select(
         F.unix_timestamp("window_end").alias("end"), "item_id", "cnt", "rnk").collect()
@@ -129,3 +131,11 @@ def test_tumbling_min_stream_drops_late_readings(spark, tmp_path):
     want = _tumbling_brute(first + second + [late_line], watermark, {500: max_first - 10})
     assert set(got) == want
     assert all(r[3] != "-99.0" for r in got)
+
+
+def test_a_closed_stream_gives_its_last_windows(spark, tmp_path):
+    rows = _sensor_lines(0, 1_600_000_000, 60)
+    _write_file(spark, rows, SENSOR_LINES, str(tmp_path), "sensor_lines.parquet")
+    got = tumbling_min_stream(spark, str(tmp_path)).select(
+        "id", F.unix_timestamp("window_start"), F.unix_timestamp("window_end"), F.col("temperature").cast("string"), "ts")
+    assert {tuple(r) for r in got.collect()} == _tumbling_brute(rows, float("inf"), {})

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from eventide.functions.parsing import decimal_number, strip_control
+from eventide.functions.parsing import csv_fields, decimal_number, strip_control
 from eventide.sources.tables import stream_table
+from eventide.sources.text import read_text_files
 from eventide.streaming.jobs import OrderError, _check_rising
 from eventide.streaming.runner import KeyedStateTable
 
@@ -37,6 +39,20 @@ def test_a_place_that_comes_twice_in_one_batch_is_an_error(spark):
         _check_rising(batch, spark.createDataFrame([], "id string, line_no long"), "id", "line_no")
 
 
+def test_csv_records_of_any_length(spark):
+    texts = ['a,1,2', '"a,b","x""y",', 'a"b,c,1', '"open,1,2', '""', '"a"b,"",c', ",".join(['"q,q"'] * 20_000), '"' + "long, " * 50_000 + '",1,2']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(csv_fields(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [["a", "1", "2"], ["a,b", 'x"y', ""], ['a"b', "c", "1"], ['"open', "1", "2"], [""], ['"a"b', "", "c"],
+                                    ["q,q"] * 20_000, ["long, " * 50_000, "1", "2"]]
+
+
+def test_file_names_stay_as_they_are(spark, tmp_path):
+    lines = spark.createDataFrame([("007", "a"), ("7", "b"), ("1e3", "c")], "file_name string, line string")
+    lines.write.partitionBy("file_name").text(f"{tmp_path}/files")
+    got = {tuple(r) for r in read_text_files(spark, f"{tmp_path}/files").collect()}
+    assert got == {("007", "a"), ("7", "b"), ("1e3", "c")}
+
+
 def test_decimal_numbers_and_control_characters(spark):
     texts = spark.createDataFrame([(t,) for t in ("21.5\x7f", "\x85 -3 ", "Infinity", "-Infinity", "1e3")], "t string")
     got = [r[0] for r in texts.select(decimal_number(strip_control(texts.t))).collect()]
