@@ -54,11 +54,12 @@ class BatchTable:
 
 def run_available_now(stream: DataFrame, checkpoint: str,
                       each_batch: Callable[[DataFrame, int], None] | None = None,
-                      output_mode: str = "append", query_name: str | None = None) -> StreamingQuery:
+                      output_mode: str = "append", query_name: str | None = None, by_clock: bool = False) -> StreamingQuery:
     """Process everything available now, then stop; progress is kept in ``checkpoint``.
 
     Starting again with the same checkpoint resumes after the last committed
-    batch, so a stopped job neither loses nor repeats input.
+    batch, so a stopped job neither loses nor repeats input. ``by_clock`` says that the
+    job keeps state for a time by the clock.
     """
     apply_streaming_defaults(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode)
@@ -68,7 +69,14 @@ def run_available_now(stream: DataFrame, checkpoint: str,
         writer = writer.queryName(query_name)
     if each_batch is not None:
         writer = writer.foreachBatch(each_batch)
-    query = writer.start()
+    # Such state always asks for one more batch, so the query would never stop.
+    more = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = stream.sparkSession.conf.get(more)
+    stream.sparkSession.conf.set(more, "false" if by_clock else before)
+    try:
+        query = writer.start()
+    finally:
+        stream.sparkSession.conf.set(more, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from eventide.sources.tables import BEHAVIOR_FEED, SENSOR_FEED, SENSOR_LINES
+from eventide.sources.tables import BEHAVIOR_FEED, SENSOR_FEED, SENSOR_LINES, SUBJECT_SCORES
 from eventide.streaming.carts import abandoned_carts_job, current_carts
 from eventide.streaming.feed_health import current_health, feed_health_job
+from eventide.streaming.latest_scores import PUBLISHED, latest_scores_job
 from eventide.streaming.runner import BatchTable
 from eventide.streaming.sensor_watch import SPELLS, current_alerts, overheat_job, spike_marks_job
 
@@ -114,6 +117,17 @@ def test_an_hour_is_published_by_the_clock(spark, tmp_path):
     assert run(20_000) == [(7200, 4, 1, 1, 300_000), (10_800, 1, 0, 0, 1000)]
 
 
+def test_idle_students_are_forgotten(spark, arrivals):
+    steps = arrivals(SUBJECT_SCORES, lambda s, f: latest_scores_job(s, f, idle_seconds=4), [
+        [(1, "Li", "art", 50)], [(5, "Li", "music", 60), (3, "Li", "art", 55), (2, "Li", "music", 1)], [(6, "Li", "art", 70)]])
+    published = lambda folder: [r.latest for r in BatchTable(f"{folder}/published").latest(spark, ["student"], PUBLISHED).collect()]
+    assert published(next(steps)) == [{"art": 50}]
+    time.sleep(5)
+    assert published(next(steps)) == [{"music": 60, "art": 55}]
+    time.sleep(5)
+    assert published(next(steps)) == [{"art": 70}]
+
+
 def test_condition_gets_every_reading_once(spark, arrivals):
     rng = np.random.default_rng(2)
     readings = [("s", int(ts), int(t)) for ts, t in zip(rng.integers(0, 100_000, 400), rng.choice([20, 40], 400))]

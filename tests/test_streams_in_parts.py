@@ -17,7 +17,7 @@ from eventide.operators.upsert import declare_table
 from eventide.plans import scores, sensors, traffic, words
 from eventide.sinks.index import send_bulk
 from eventide.sources.tables import SCHEMAS, SENSOR_LINES, SENSOR_TEMP
-from eventide.streaming import carts, class_leaders, feed_health, hot_windows, jobs, sensor_watch, silences
+from eventide.streaming import carts, class_leaders, feed_health, hot_windows, jobs, latest_scores, sensor_watch, silences
 from eventide.streaming.runner import BatchTable, KeyedStateTable
 
 from .oracle import assert_same, duck
@@ -53,6 +53,8 @@ CASES = {
     "overheating": ("sensor_lines", sensor_watch.overheat_job, sensor_watch.current_alerts, sensor_watch.OVERHEAT_ALERTS_SQL),
     "class leaders": ("class_scores", class_leaders.class_leader_job, _result(class_leaders.CHANGES, "changes"),
                       class_leaders.CLASS_LEADER_CHANGELOG_SQL),
+    "latest scores": ("subject_scores", latest_scores.latest_scores_job, lambda spark, f: BatchTable(f"{f}/published").latest(
+        spark, ["student"], latest_scores.PUBLISHED), scores.STUDENT_LATEST_SCORES_SQL),
     "carts": ("behavior_feed", carts.abandoned_carts_job, carts.current_carts, carts.ABANDONED_CARTS_SQL),
     "feed health": ("sensor_feed", lambda s, f: feed_health.feed_health_job(s, f, clock=lambda: float("inf")),
                     feed_health.current_health, feed_health.SENSOR_FEED_HEALTH_SQL),
