@@ -1,9 +1,10 @@
-"""Scoring documents by how much they read like trusted text.
+"""Scoring documents by how much they read like trusted text of their language.
 
-Two multinomials over hashed byte trigrams are counted, one over the trusted
-documents and one over the whole corpus. A document's score is the mean log
-ratio of its trigrams under the two, so its length doesn't matter. Simple
-counts (symbols, repeated lines and words) fail documents before that.
+Two multinomials over hashed byte trigrams are counted for each language, one
+over its trusted documents and one over all of them. A document's score is the
+mean log ratio of its trigrams under the two, so neither its length nor the
+language's share in the corpus matters. Simple counts (symbols, repeated lines
+and words) fail documents before that.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from eventide.session import ship_code_with_tasks, table_path
 
 SYMBOLS = b"#*$%&|<>"
 NGRAM = 3
-SLOTS = 1 << 15  # of the hashed multinomials, at any size of the corpus
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS  # shared by the multinomials of all languages, at any size of the corpus
 
 
-def _slots(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of every trigram inside one text, and the first trigram of every text."""
+def _slots(texts: Texts, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slot of every trigram inside one text, under the text's language, and the first trigram of every text."""
     data = texts.data.astype(np.uint64)
     n = max(0, len(data) - NGRAM + 1)
     code = data[:n] | data[1: n + 1] << np.uint64(8) | data[2: n + 2] << np.uint64(16)
-    slot = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 15)).astype(np.int64)
+    code ^= np.repeat(mix(language.astype(np.uint64)), np.diff(texts.bounds))[:n] << np.uint64(24)
+    slot = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     inside = np.ones(n, bool)
     for back in range(1, NGRAM):
         cross = texts.bounds[1:-1] - back
@@ -34,38 +37,46 @@ def _slots(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return slot[inside], np.append(0, np.cumsum(inside))[np.minimum(texts.bounds, n)]
 
 
+def with_language(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a number for the language; without a column ``lang`` all texts share one."""
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    return docs.select("doc_id", "text", F.xxhash64(lang).alias("language"))
+
+
 def ngram_log_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Log ratio of every slot's share in the trusted documents to its share in all of ``docs``.
+    """Log ratio of every slot's share in its language's trusted documents to its share in all documents of that language.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents. Every document counts
-    whole. The result has a fixed number of slots, so it fits the driver and
-    every task.
+    ``docs`` comes from ``with_language``; ``trusted`` holds the ``doc_id`` of trusted documents.
+    Every document counts whole. The result has a fixed number of slots, so it fits
+    the driver and every task.
     """
     ship_code_with_tasks()
 
     def count(batches):
-        counts = np.zeros((2, SLOTS), np.int64)
-        for block in in_blocks(batches, ["text", "trusted"], 1_000_000):
-            slot, first = _slots(Texts(block.column("text")))
+        counts, spoken = np.zeros((2, SLOTS), np.int64), np.zeros(SLOTS, np.int64)
+        for block in in_blocks(batches, ["text", "trusted", "language"], 4_000_000):
+            language = block.column("language").to_numpy()
+            slot, first = _slots(Texts(block.column("text")), language)
             good = np.repeat(block.column("trusted").to_numpy(zero_copy_only=False), np.diff(first))
             counts[0] += np.bincount(slot, minlength=SLOTS)
             counts[1] += np.bincount(slot[good], minlength=SLOTS)
+            spoken[slot] = np.repeat(language, np.diff(first))
         used = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["slot", "n", "n_trusted"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in (*counts, spoken))], ["slot", "n", "n_trusted", "language"])
 
     # Merged at every size: the list of trusted documents grows with the corpus.
     listed = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct().hint("merge")
-    marked = (docs.select("doc_id", "text").join(listed, "doc_id", "left")
-              .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
-    rows = (marked.mapInArrow(count, "slot long, n long, n_trusted long")
-            .groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).toArrow())
-    counts = np.zeros((2, SLOTS))
-    counts[:, rows["slot"].to_numpy()] = np.stack([rows["n"].to_numpy(), rows["n_trusted"].to_numpy()])
-    if not counts[1].any():
-        return np.zeros(SLOTS)
-    # Smoothed by one more occurrence, trusted as often as the corpus is, so that an unseen trigram scores 0.
-    trusted_part = counts[1].sum() / counts[0].sum()
-    return np.log((counts[1] + trusted_part) / (trusted_part * (counts[0] + 1)))
+    marked = docs.join(listed, "doc_id", "left").select("text", "language", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    # Where languages meet in a slot, which is rare, it belongs to the one with more text there.
+    counts = marked.mapInArrow(count, "slot long, n long, n_trusted long, language long").groupBy("slot").agg(
+        F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"), F.max_by("language", F.struct("n", "language")).alias("language"))
+    totals = counts.groupBy("language").agg((F.sum("n_trusted") / F.sum("n")).alias("part")).where("part > 0")
+    # Smoothed by one more occurrence, trusted as often as its language is, so that an unseen trigram scores 0.
+    ratio = F.ln((F.col("n_trusted") + F.col("part")) / (F.col("part") * (F.col("n") + 1)))
+    rows = counts.join(totals, "language").select("slot", ratio.alias("ratio")).toArrow()
+    ratios = np.zeros(SLOTS)
+    ratios[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
+    return ratios
 
 
 def _measures(block: pa.RecordBatch, ratio: np.ndarray) -> pa.RecordBatch:
@@ -93,7 +104,7 @@ def _measures(block: pa.RecordBatch, ratio: np.ndarray) -> pa.RecordBatch:
     line_owner = np.searchsorted(texts.bounds, line_starts, "right") - 1
     _, first_line = np.unique(range_hash(sums, line_starts, line_ends) ^ mix(line_owner.astype(np.uint64)), return_index=True)
 
-    slot, first = _slots(texts)
+    slot, first = _slots(texts, block.column("language").to_numpy())
     total = np.diff(np.append(0, np.cumsum(ratio[slot]))[first])
     symbols = np.zeros(256, bool)
     symbols[list(SYMBOLS)] = True
@@ -105,26 +116,27 @@ def _measures(block: pa.RecordBatch, ratio: np.ndarray) -> pa.RecordBatch:
         ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"])
 
 
-def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05) -> DataFrame:
+def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = -0.5) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
-    ``docs`` needs ``doc_id`` and ``text``; ``trusted`` lists the ``doc_id`` of trusted
-    documents. A document fails the base rules with fewer than 20 words, or if
+    ``docs`` needs ``doc_id`` and ``text``, and ``lang`` where there are several languages;
+    ``trusted`` lists the ``doc_id`` of trusted documents. A document fails the base rules with fewer than 20 words, or if
     over 30% of its words lie in eight-word sequences that it repeats. Of the
     others, those with a mean log ratio of at least ``threshold`` are kept.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``score``, ``base_failed`` and ``kept``. Null and empty texts have
-    no words, score 0 and fail. Without any trusted document all scores are 0.
+    no words, score 0 and fail. Documents of a language without any trusted one score 0.
     Rows without a ``doc_id`` are judged too, as untrusted text.
     """
-    ratio = ngram_log_ratio(docs, trusted)
+    texts = with_language(docs)
+    ratio = ngram_log_ratio(texts, trusted)
 
     def measure(batches):
-        for block in in_blocks(batches, ["doc_id", "text"], 1_000_000):
+        for block in in_blocks(batches, ["doc_id", "text", "language"], 1_000_000):
             yield _measures(block, ratio)
 
-    measured = docs.select("doc_id", "text").mapInArrow(
+    measured = texts.mapInArrow(
         measure, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))

@@ -36,3 +36,18 @@ def test_text_unlike_the_trusted_is_dropped(make_docs, spark):
     trusted = spark.createDataFrame([(i,) for i in range(100) if i % 4], "doc_id long")
     kept = {r.doc_id for r in quality_verdicts(make_docs(rows), trusted).where("kept").collect()}
     assert kept == {i for i in range(200) if i % 4}
+
+
+def test_good_text_of_every_language_stays(spark):
+    # Made-up languages. Nearly all trusted documents are in the first, and a tenth of each language is junk.
+    rng = random.Random(2)
+    words = {"aa": ["the", "river", "runs", "past", "hills"], "bb": ["dæt", "løber", "åen", "forbi", "høje"], None: ["uno", "fiume", "corre", "tra", "colli"]}
+    rows = []
+    for i in range(600):
+        lang = rng.choice(["aa"] * 8 + ["bb", None])
+        junk = i % 10 == 0
+        rows.append((i, " ".join(rng.choice(["XQ$", "ZZ@!", "##K"] if junk else words[lang]) for _ in range(60)), lang, junk))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i, _, lang, junk in rows if not junk and (lang == "aa" or i % 3 == 0)], "doc_id long")
+    kept = {r.doc_id for r in quality_verdicts(docs, trusted).where("kept").collect()}
+    assert kept == {i for i, _, _, junk in rows if not junk}
