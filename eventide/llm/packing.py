@@ -9,6 +9,7 @@ places by their rank among those of equal length.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,35 @@ END = 0  # the token after every document
 SEARCH_STEPS = 5000  # of the search for one filling; the best filling found by then is used
 
 
-def load_encoding(vocabulary: str):
+# White space, too much of which in one run is more than the pattern above can search.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+class ByteTokens:
     """The byte-pair encoding of a file of base64 tokens and their ranks."""
-    import base64
 
-    import tiktoken
+    def __init__(self, vocabulary: str):
+        import base64
+
+        import tiktoken
+
+        with open(vocabulary, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.texts = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.gaps = tiktoken.Encoding("gaps", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text.
 
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        A run of white space is one piece, without its last character where a word
+        follows. Long runs are cut out there and merged on their own.
+        """
+        parts, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            parts += [self.texts.encode_to_numpy(text[at: gap.start()]), self.gaps.encode_to_numpy(text[gap.start(): end])]
+            at = end
+        return np.concatenate([*parts, self.texts.encode_to_numpy(text[at:])])
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048) -> DataFrame:
@@ -52,13 +73,13 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches):
-        encoding = load_encoding(path)
+        encoding = ByteTokens(path)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 rows = []
                 some = batch.slice(low, 500)
                 for doc, text in zip(some.column("doc_id").to_pylist(), some.column("text"), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), END).astype("<u4")
+                    ids = np.append(encoding.encode(text.as_py() or ""), END).astype("<u4")
                     end, piece = (len(ids) - 1) % capacity + 1, 0
                     start = 0
                     while start < len(ids):

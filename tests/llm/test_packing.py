@@ -22,7 +22,8 @@ def _best_fit(lengths, capacity):
 
 
 def test_packed_pieces_restore_all_tokens(make_docs, prose):
-    rows = [*prose, (700, "  x   y　 z  \r\n\n 12 'tis it's <|endoftext|> \U0001f600 " * 30), (701, "a" * 3000), (None, "lost id")]
+    rows = [*prose, (700, "  x   y　 z  \r\n\n 12 'tis it's <|endoftext|> \U0001f600 " * 30), (701, "a" * 3000), (None, "lost id"),
+            (702, "x" + " " * 1_000_000 + "y"), (703, "\n" * 1_000_000), (704, " \t\u3000" * 2000 + "z" + "\r\n" * 1000 + " b" + " " * 1000)]
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in rows}
