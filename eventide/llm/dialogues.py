@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import scan
 from eventide.session import table_path
 
-SEGMENT = 256  # turns rendered into one text
+SEGMENT = 256  # turns rendered into one text, unless the caller says otherwise
 RANGE = 4096  # values of ``turn`` whose rows one task numbers
 
 
-def rotate_perspectives(turns: DataFrame) -> DataFrame:
+def unmarked(text: Column) -> Column:
+    """A text in which nothing reads as the start or end of a turn."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
+def rotate_perspectives(turns: DataFrame, segment: int = SEGMENT) -> DataFrame:
     """For every speaker of a dialogue, render it with that speaker as the assistant.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``; other columns
@@ -22,24 +27,25 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     in ``rendered``.
 
     A null speaker is named ``unknown``, a null text is empty, and marks inside a text
-    are broken up. Repeated turns all appear. Dialogues of more than 256 turns are
-    rendered in segments. Rows without a ``conv_id`` are left out.
+    or a name are broken up, as are lines inside a name. Repeated turns all appear.
+    Dialogues of more than ``segment`` turns are rendered in segments. Rows without a
+    ``conv_id`` are left out.
 
     Returns per dialogue, speaker and segment ``conv_id``, ``perspective``, ``segment``,
     ``n_turns``, ``rendered`` and ``masks``, an array of ``start`` and ``end``.
     """
     said = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"))
+        unmarked(F.coalesce("text", F.lit(""))).alias("said"))
     # Rows without a turn come first, in a block of their own.
     blocks = said.withColumn(scan.BLOCK, F.coalesce(F.floor(F.col("turn") / RANGE).cast("long"), F.lit(-2**63)))
     placed = scan.positions(blocks, "conv_id", ["turn", "speaker", "said"], "place").withColumn("place", F.col("place") - 1)
     speakers = said.where("speaker <> 'system'").select("conv_id", F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker") == F.col("perspective")
     head = F.concat(F.lit("<|im_start|>"), F.when(own, "assistant").when(F.col("speaker") == "system", "system")
-                    .otherwise(F.concat(F.lit("user name="), F.col("speaker"))), F.lit("\n"))
+                    .otherwise(F.concat(F.lit("user name="), F.translate(unmarked(F.col("speaker")), "\r\n", "  "))), F.lit("\n"))
     views = placed.join(speakers, "conv_id").select(
-        "conv_id", "perspective", F.floor(F.col("place") / SEGMENT).alias("segment"), "place", own.alias("own"),
+        "conv_id", "perspective", F.floor(F.col("place") / segment).alias("segment"), "place", own.alias("own"),
         F.length(head).alias("head"), F.concat(head, "said", F.lit("<|im_end|>\n")).alias("piece"))
     before = Window.partitionBy("conv_id", "perspective", "segment").orderBy("place")
     end = F.sum(F.length("piece")).over(before)
