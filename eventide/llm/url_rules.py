@@ -44,8 +44,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             # The path and the id after the host let a range end inside a frequent host.
             .withColumn("place", F.concat(reverse(F.col("host")), F.lit("\0"), "path", F.lit("\0"), F.hex(F.xxhash64("page_id"))))
             .withColumn("verdict", F.lit(None).cast("string")))
-    places = [r.place for r in urls.select("place").orderBy(F.xxhash64("place")).limit(SPLIT_SAMPLE).collect()]
-    places.sort()
+    share = min(1.0, SPLIT_SAMPLE / max(pages.count(), 1))
+    places = sorted(r.place for r in urls.select("place").sample(share, seed=1).collect())  # about SPLIT_SAMPLE at any size
     ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splits = sorted({places[len(places) * i // ranges] for i in range(1, ranges)}) if places else []
 
