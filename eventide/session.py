@@ -16,6 +16,7 @@ _DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBacke
 STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # would look up every key before writing it
 }
 
 # Settings every job relies on: UTC so that epoch-second times render the same
