@@ -52,6 +52,8 @@ def spike_marks_job(lines: DataFrame, folder: str, rule: Rule | None = None, val
     return other columns, ``output``.
     """
     marked = map_in_order(sensor.readings(lines), "id", "line_no", rule or spike_rule(), value, output)
+    if rule is None:  # every reading has a temperature, but pandas hands NaN back as null
+        marked = marked.withColumn("temperature", F.coalesce("temperature", F.lit(float("nan"))))
     run_available_now(marked, f"{folder}/checkpoint", BatchTable(f"{folder}/result").write)
 
 
