@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,8 @@ ship_code_with_tasks()
 
 Merge = Callable[[Column], Column]
 
+BLOCK_WINDOWS = 16  # window lengths in a block of time that one task takes
+
 
 def sliding_aggregate(df: DataFrame, keys: Sequence[str], t: Column, size: int, slide: int,
                       partial: dict[str, Column], merge: dict[str, Merge],
@@ -30,22 +32,31 @@ def sliding_aggregate(df: DataFrame, keys: Sequence[str], t: Column, size: int,
     ``slide`` and ``end - size <= t < end``.
 
     Rows are first aggregated per key and slice of length ``slide`` with
-    ``partial`` (one pass, combined map-side), then every slice result is
-    copied into the ``size / slide`` windows that contain it and combined with
-    ``merge`` (a function of each partial column). Copying slice results
-    instead of raw rows keeps the fan-out off the big input.
-    ``to_time`` turns a whole-number time into the output column type.
+    ``partial`` (one pass, combined map-side). ``merge`` (a function of each partial
+    column) then combines the slices of every window while a key's slices pass
+    by in order, so that slices are shuffled and sorted, never their copies per
+    window. A key's slices are cut into blocks of time, which different tasks
+    take. ``to_time`` turns a whole-number time into the output column type.
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
     per_window = size // slide
+    width = per_window * BLOCK_WINDOWS
     slice_no = ((t - F.pmod(t, F.lit(slide))) / F.lit(slide)).cast("long")
     sliced = df.groupBy(*keys, slice_no.alias("_slice")).agg(
         *[c.alias(n) for n, c in partial.items()])
-    fanned = sliced.withColumn(
-        "_end_slice", F.explode(F.sequence(F.col("_slice") + 1, F.col("_slice") + per_window)))
-    out = fanned.groupBy(*keys, "_end_slice").agg(
-        *[fn(F.col(n)).alias(n) for n, fn in merge.items()])
+    # A block is a range of window ends. Slices near its edge belong to two of them.
+    first, last = (F.floor((F.col("_slice") + k) / F.lit(width)) for k in (1, per_window))
+    blocked = sliced.withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_slice")
+    # A window that ends k slices on, and before the key's next slice, holds the slices since per_window - k ago.
+    ends = [F.struct((F.col("_slice") + k).alias("_end_slice"),
+                     *[fn(F.col(n)).over(in_order.rangeBetween(k - per_window, 0)).alias(n) for n, fn in merge.items()])
+            for k in range(1, per_window + 1)]
+    until_next = F.least(F.lead("_slice").over(in_order) - F.col("_slice"), F.lit(per_window)).cast("int")
+    out = (blocked.select(*keys, "_block", F.array(*ends).alias("_ends"), until_next.alias("_n"))
+                  .select(*keys, "_block", F.inline(F.slice("_ends", F.lit(1), F.col("_n"))))
+                  .where(F.floor(F.col("_end_slice") / F.lit(width)) == F.col("_block")))
     end = F.col("_end_slice") * F.lit(slide)
     cols = []
     if start_col:
