@@ -186,23 +186,38 @@ def gap_sessions(df: DataFrame, keys: str | Sequence[str], t: str, gap: int,
     """Group each key's rows into sessions: runs with at most ``gap`` between times.
 
     ``t`` is a whole-number time column. Rows with equal times always share a
-    session, and rows exactly ``gap`` apart join. Rows are first aggregated per
-    (key, time) with ``partial``, so a burst of rows at one time costs one row
-    in the scans. The session start of every distinct time is a running
-    maximum over the key's session-opening times, computed with balanced
-    prefix scans; sessions are then combined per (key, session_start) with
-    ``merge``. Returns keys, ``session_start``, ``session_last`` (the last time)
-    and the merged columns.
+    session, and rows exactly ``gap`` apart join. Rows are shuffled once, by key and
+    block of ``width`` time units, so that a key with very many rows is spread
+    over many tasks. The runs inside a block are aggregated with ``partial``,
+    and ``join_sessions`` puts them together with ``merge``. Returns keys,
+    ``session_start``, ``session_last`` (the last time) and the merged columns.
+    Rows without a key or time are left out.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    width = width or max(gap * 64, 1)
-    per_time = df.groupBy(*keys, F.col(t).alias("_t")).agg(
-        *[c.alias(n) for n, c in partial.items()])
-    with_prev = scan.previous(per_time, keys, "_t", F.col("_t"), out="_prev", width=width,
-                              keep_block=True)
-    opening = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), F.col("_t"))
-    started = scan.running(with_prev.withColumn("_open", opening), keys, "_t", "max",
-                           value=F.col("_open"), out="session_start", width=width)
-    return started.groupBy(*keys, "session_start").agg(
-        F.max("_t").alias("session_last"),
-        *[fn(F.col(n)).alias(n) for n, fn in merge.items()])
+    width = width or max(gap * 4, 1)
+    for c in (*keys, t):
+        df = df.where(F.col(c).isNotNull())
+    blocked = df.withColumn("_block", F.floor(F.col(t) / F.lit(width)))
+    in_order = Window.partitionBy(*keys, "_block").orderBy(t)
+    opens = F.coalesce(F.col(t) - F.lag(t).over(in_order) > gap, F.lit(True))
+    runs = blocked.withColumn("_opens", opens.cast("long")).withColumn(
+        "_run", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = runs.groupBy(*keys, "_block", "_run").agg(
+        F.min(t).alias("session_start"), F.max(t).alias("session_last"), *[c.alias(n) for n, c in partial.items()])
+    return join_sessions(pieces, keys, gap, merge)
+
+
+def join_sessions(pieces: DataFrame, keys: str | Sequence[str], gap: int, merge: dict[str, Merge]) -> DataFrame:
+    """Join a key's sessions that overlap or lie at most ``gap`` apart.
+
+    ``pieces`` has the columns that ``gap_sessions`` returns, and so has the result.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    until = F.max("session_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("session_start") - until > gap, F.lit(True))
+    numbered = pieces.withColumn("_opens", opens.cast("long")).withColumn(
+        "_session", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_last").alias("session_last"),
+        *[fn(F.col(n)).alias(n) for n, fn in merge.items()]).drop("_session")
