@@ -2,106 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.functions.timeutil import epoch_time
-from eventide.session import apply_streaming_defaults, new_run_dir, ship_code_with_tasks
+from eventide.operators.windows import gap_sessions, join_sessions
+from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
-from eventide.streaming.keyed import LAST_SECOND, net_changes
-from eventide.streaming.runner import BatchTable, run_available_now
+from eventide.streaming.keyed import net_changes
+from eventide.streaming.runner import BatchTable, KeyedStateTable, run_available_now
 
 GAP = 1800
 REPORTS = "user_id BIGINT, start BIGINT, end BIGINT, items ARRAY<BIGINT>, is_add BOOLEAN"
-Session = tuple[int, int, frozenset, frozenset, bool]  # first and last ts, items put in the cart, items bought, reported
-
-
-def merge_sessions(sessions: list[Session], gap: int) -> list[Session]:
-    """Join sessions that lie at most ``gap`` seconds apart; a joined session is yet to be reported."""
-    merged: list[Session] = []
-    for start, last, cart, bought, reported in sorted(sessions, key=lambda s: s[:2]):
-        if merged and start - merged[-1][1] <= gap:
-            before = merged.pop()
-            start, last, cart, bought, reported = before[0], max(before[1], last), before[2] | cart, before[3] | bought, False
-        merged.append((start, last, cart, bought, reported))
-    return merged
-
-
-def sessions_of(rows: pd.DataFrame, gap: int) -> list[Session]:
-    """The sessions that rows of one user make on their own."""
-    rows = rows.sort_values("ts")
-    ts = rows["ts"].to_numpy()
-    first = np.flatnonzero(np.append(True, np.diff(ts) > gap))
-    number = np.searchsorted(first, np.arange(len(ts)), "right") - 1
-    behavior, items = rows["behavior"].to_numpy(), rows["item_id"].to_numpy()
-    held: dict[str, list[set]] = {"cart": [set() for _ in first], "buy": [set() for _ in first]}
-    for at in np.flatnonzero((behavior == "cart") | (behavior == "buy")):
-        held[behavior[at]][number[at]].add(int(items[at]))
-    last = np.append(first[1:], len(ts)) - 1
-    return [(int(ts[a]), int(ts[b]), frozenset(cart), frozenset(bought), False)
-            for a, b, cart, bought in zip(first, last, held["cart"], held["buy"], strict=True)]
-
-
-class _Carts(StatefulProcessor):
-    """Keeps a user's sessions and reports those that event time has left behind."""
-
-    def __init__(self, gap: int):
-        self.gap = gap
-        self.schema = T.StructType.fromDDL(
-            "start ARRAY<BIGINT>, last ARRAY<BIGINT>, reported ARRAY<BOOLEAN>, session ARRAY<INT>, item ARRAY<BIGINT>, bought ARRAY<BOOLEAN>")
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("sessions", self.schema)
-
-    def _load(self) -> list[Session]:
-        if not self.state.exists():
-            return []
-        start, last, reported, session, item, bought = self.state.get()
-        held = [(set(), set()) for _ in start]
-        for number, which, was_bought in zip(session, item, bought, strict=True):
-            held[number][was_bought].add(which)
-        return [(a, b, frozenset(cart), frozenset(buys), r) for a, b, r, (cart, buys) in zip(start, last, reported, held, strict=True)]
-
-    def _store(self, sessions: list[Session]) -> None:
-        items = [(i, item, kind) for i, s in enumerate(sessions) for kind in (False, True) for item in s[2 + kind]]
-        self.state.update(([s[0] for s in sessions], [s[1] for s in sessions], [s[4] for s in sessions],
-                           [i for i, _, _ in items], [item for _, item, _ in items], [kind for _, _, kind in items]))
-
-    def _reports(self, sessions: list[Session]) -> set:
-        return {(start, last + self.gap, tuple(sorted(cart - bought))) for start, last, cart, bought, reported in sessions if reported and cart - bought}
-
-    def _advance(self, key, before: list[Session], now: list[Session], watermark: int) -> Iterator[pd.DataFrame]:
-        over = lambda last: watermark > 1000 * (last + self.gap)
-        after = [(*s[:4], s[4] or over(s[1])) for s in now]
-        self._store(after)
-        for s in after:
-            if not s[4]:
-                self.handle.registerTimer(1000 * (s[1] + self.gap) + 1)  # strictly later
-        old, new = self._reports(before), self._reports(after)
-        rows = [(*key, start, end, list(items), add) for add, some in ((False, old - new), (True, new - old)) for start, end, items in some]
-        if rows:
-            yield pd.DataFrame(rows, columns=["user_id", "start", "end", "items", "is_add"])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before = self._load()
-        now = before
-        for batch in rows:
-            now = merge_sessions(now + sessions_of(batch, self.gap), self.gap)
-        yield from self._advance(key, before, now, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        before = self._load()
-        yield from self._advance(key, before, before, timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
+_SESSIONS = "user_id BIGINT, session_start BIGINT, session_last BIGINT, cart ARRAY<BIGINT>, bought ARRAY<BIGINT>"
+
+
+def _reports(sessions: DataFrame, top: int | None, gap: int) -> DataFrame:
+    """What to report of ``sessions`` when event time is ``top``: those past their end with items left in the cart."""
+    end = F.col("session_last") + F.lit(gap)
+    return sessions.where(end < F.lit(top).cast("long")).select(
+        "user_id", F.col("session_start").alias("start"), end.alias("end"),
+        F.array_sort(F.array_except("cart", "bought")).alias("items")).where(F.size("items") > 0)
 
 
 def abandoned_carts_job(feed: DataFrame, folder: str, gap: int = GAP) -> None:
@@ -110,16 +31,27 @@ def abandoned_carts_job(feed: DataFrame, folder: str, gap: int = GAP) -> None:
     A session is a run of a user's rows at most ``gap`` seconds apart; it ends ``gap`` seconds
     after its last row. A late row that extends a reported session, or joins two,
     retracts their reports. ``<folder>/changes`` gets all reports, ``is_add`` false for the
-    retracted ones. Event times lie after 1970.
+    retracted ones. Between batches the job keeps every session, as a row may be
+    late by any time, and event time, the largest ``ts`` so far.
     """
-    ship_code_with_tasks()
-    apply_streaming_defaults(feed.sparkSession)
-    seconds = F.greatest(F.lit(0), F.least(F.col("ts"), F.lit(LAST_SECOND)))
-    clocked = feed.withColumn("_clock", F.timestamp_seconds(seconds)).withWatermark("_clock", "0 seconds")
-    # Without the clock column, Spark has nothing to call a row late by, and keeps late rows.
-    changes = clocked.select("user_id", "item_id", "behavior", "ts").groupBy("user_id").transformWithStateInPandas(
-        _Carts(gap), REPORTS, "Append", "EventTime")
-    run_available_now(changes, f"{folder}/checkpoint", BatchTable(f"{folder}/changes").write)
+    changes = BatchTable(f"{folder}/changes")
+    clock, sessions = KeyedStateTable(f"{folder}/clock", "top BIGINT"), KeyedStateTable(f"{folder}/sessions", _SESSIONS)
+    items = {name: F.collect_set(F.when(F.col("behavior") == kind, F.col("item_id"))) for name, kind in (("cart", "cart"), ("bought", "buy"))}
+    union = {name: lambda sets: F.array_distinct(F.flatten(F.collect_list(sets))) for name in items}
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before, held = clock.read(spark, batch_id), sessions.read(spark, batch_id)
+        clock.write(batch.select(F.col("ts").alias("top")).unionByName(before).agg(F.max("top").alias("top")), batch_id)
+        was, now = (row["top"] if row else None for row in (before.first(), clock.read(spark, batch_id + 1).first()))
+        arrived = gap_sessions(batch, "user_id", "ts", gap, partial=items, merge=union)
+        sessions.write(join_sessions(arrived.unionByName(held), "user_id", gap, union) if batch_id else arrived, batch_id)
+        old, new = _reports(held, was, gap), _reports(sessions.read(spark, batch_id + 1), now, gap)
+        both = old.withColumn("n", F.lit(-1)).unionByName(new.withColumn("n", F.lit(1)))
+        changes.write(both.groupBy("user_id", "start", "end", "items").agg(F.sum("n").alias("n")).where("n != 0")
+                          .select("user_id", "start", "end", "items", (F.col("n") > 0).alias("is_add")), batch_id)
+
+    run_available_now(feed, f"{folder}/checkpoint", each)
 
 
 def current_carts(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,14 @@ def test_a_late_row_joins_two_reported_sessions(spark, arrivals):
     assert carts(next(steps)) == []
 
 
+def test_all_carts_of_a_batch_are_kept_in_one_table(spark, arrivals):
+    rows = [(n, n % 50, n, 1, "cart", 10_000 + n) for n in range(200)]
+    *_, folder = arrivals(BEHAVIOR_FEED, abandoned_carts_job, [rows])
+    kept = spark.read.parquet(f"{folder}/sessions/0")  # one row per session, whatever the number of users
+    assert {(r.user_id, r.session_start, r.session_last, len(r.cart)) for r in kept.collect()} == {
+        (u, 10_000 + u, 10_150 + u, 4) for u in range(50)}
+
+
 def test_an_hour_is_published_by_the_clock(spark, tmp_path):
     now = [0.0]
     message = lambda offset, ts, at: (None, f"a,{ts},1".encode(), "sensor", 0, offset, pd.Timestamp(at, unit="s").to_pydatetime(), 0)
