@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import epoch_time, seconds
 from eventide.operators.ranking import top_n
+from eventide.operators.windows import sliding_aggregate
 from eventide.plans.hot_items import VIEW, views
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_table
@@ -124,20 +125,38 @@ def open_windows(spark: SparkSession, folder: str, n: int = 5, delay: str | int
 def top_items_job(log: DataFrame, folder: str, n: int = 5, delay: str = "3 hours") -> None:
     """Top ``n`` items per one-hour window sliding by five minutes, emitted once the watermark passes a window.
 
-    Views are counted per item and five minutes first, and windows are added up
-    from these counts when their five minutes are over. Spark keeps both counts as
-    state only as long as they are needed. Views later than ``delay`` are dropped.
+    Spark counts views per item and five minutes, and emits these counts when the
+    watermark passes them. They are kept in a table while a window over them is
+    open, so neither state nor shuffles ever hold a count per item and window.
+    Views later than ``delay`` are dropped.
     """
-    at = views(log).select("item_id", epoch_time(F.col("ts")).alias("at")).withWatermark("at", delay)
-    slices = at.groupBy(F.window("at", "5 minutes").alias("slice"), "item_id").agg(F.count("*").alias("cnt"))
-    counts = slices.groupBy(F.window(F.window_time("slice"), "1 hour", "5 minutes").alias("window"), "item_id").agg(F.sum("cnt").alias("cnt"))
+    # A window may end long after its last view. So each view also opens the next slices, with no item
+    # and no count, which tell when the watermark passes them. As these run ahead, the watermark waits longer.
+    ahead = (PER_WINDOW - 1) * SLICE
+    opened = views(log).select("item_id", "ts", F.explode(F.sequence(F.lit(0), F.lit(ahead), F.lit(SLICE))).alias("ahead"))
+    own = F.col("ahead") == 0
+    at = opened.select(F.when(own, F.col("item_id")).alias("item_id"), own.cast("long").alias("view"),
+                       epoch_time(F.col("ts") + F.col("ahead")).alias("at")).withWatermark("at", f"{seconds(delay) + ahead} seconds")
+    slices = at.groupBy(F.window("at", "5 minutes").alias("slice"), "item_id").agg(F.sum("view").alias("cnt"))
     result = BatchTable(f"{folder}/result")
+    clock, counts = KeyedStateTable(f"{folder}/clock", "fired BIGINT"), KeyedStateTable(f"{folder}/counts", _COUNTS)
 
+    @persisted
     def each(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("window.end").alias("window_end"), "item_id", "cnt")
-        result.write(top_n(closed, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n).select("window_end", "item_id", "cnt", "rnk"), batch_id)
-
-    run_available_now(counts, f"{folder}/checkpoint", each)
+        spark = batch.sparkSession
+        closed = batch.select("item_id", _slice(F.unix_timestamp("slice.start")).alias("slice"), "cnt")
+        before = clock.read(spark, batch_id)
+        clock.write(closed.select((F.col("slice") + 1).alias("fired")).unionByName(before).agg(F.max("fired").alias("fired")), batch_id)
+        was, now = (row["fired"] if row and row["fired"] is not None else _BEFORE_ALL
+                    for row in (before.first(), clock.read(spark, batch_id + 1).first()))
+        together = closed.where("cnt > 0").unionByName(counts.read(spark, batch_id))
+        totals = sliding_aggregate(together, ["item_id"], F.col("slice"), PER_WINDOW, 1, partial={"cnt": F.sum("cnt")},
+                                   merge={"cnt": F.sum}, to_time=lambda end: end, end_col="end").where(F.col("end").between(was + 1, now))
+        result.write(top_n(totals, ["end"], [F.desc("cnt"), F.asc("item_id")], n).select(
+            epoch_time(F.col("end") * SLICE).alias("window_end"), "item_id", "cnt", "rnk"), batch_id)
+        counts.write(together.where(F.col("slice") + PER_WINDOW > now), batch_id)
+
+    run_available_now(slices, f"{folder}/checkpoint", each)
 
 
 def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:

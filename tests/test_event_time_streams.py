@@ -76,6 +76,22 @@ def test_hot_items_stream_emits_each_closed_window_once(spark, tmp_path, job):
     assert set(got) == _top5_brute(first + second, watermark)
 
 
+def test_hot_items_keep_no_count_per_window_as_state(spark, tmp_path):
+    inputs, folder = str(tmp_path / "in"), str(tmp_path / "job")
+    _write_file(spark, _views((0, 3 * HOUR, 40), (0, 0, 40))[0], BEHAVIOR_LOG, inputs, "part-1")
+    top_items_job(_stream(spark, BEHAVIOR_LOG, inputs), folder, delay="1 hour")
+    assert os.listdir(f"{folder}/checkpoint/state") == ["0"]  # the counts per item and five minutes
+
+
+def test_hot_items_fire_when_event_time_passes_them_in_a_pause(spark, tmp_path):
+    inputs, folder = str(tmp_path / "in"), str(tmp_path / "job")
+    rows = [(1, 7, 1, "pv", 100), (1, 7, 1, "pv", 10 * HOUR)]
+    _write_file(spark, rows, BEHAVIOR_LOG, inputs, "part-1")
+    top_items_job(_stream(spark, BEHAVIOR_LOG, inputs), folder, delay="1 hour")
+    got = BatchTable(f"{folder}/result").rows(spark).select(F.unix_timestamp("window_end"), "item_id", "cnt", "rnk")
+    assert {tuple(r) for r in got.collect()} == _top5_brute(rows, 9 * HOUR)
+
+
 def _sensor_lines(start_no, start_ts, count):
     # Three sensors, one odd line that the line rule rejects, a NaN reading.
     lines = []
