@@ -28,18 +28,20 @@ from pyspark.sql import functions as F
 REQUEST = "bucket int, known boolean, docs binary, keys binary, marks binary"
 REQUEST_ARROW = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()), ("keys", pa.binary()), ("marks", pa.binary())])
 REPLY = "home int, docs binary, marks binary"
+BUCKET_TEXT = 16_000_000
 
 
 def bucket_count(docs: DataFrame) -> int:
     """How many buckets keys and documents are dealt to.
 
     One per shuffle partition, rounded up to a prime so that regular ids spread
-    evenly. The shuffle partitions are set to suit the data, and the buckets
-    follow them. Every bucket may reply to every home, so more buckets would
+    evenly. Every bucket may reply to every home, so more buckets would
     mean many more and smaller replies. At least 128 keep a bucket small where
-    few partitions hold much text each.
+    few partitions hold much text each. A task holds a whole bucket in memory, so
+    there are more where a bucket would get over ``BUCKET_TEXT`` bytes of text.
     """
-    n = max(128, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    text = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(128, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text // BUCKET_TEXT))
     while any(n % d == 0 for d in range(2, int(n ** 0.5) + 1)):
         n += 1
     return n

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from eventide.llm import matches
 from eventide.llm.substrings import nearest_smaller, remove_repeated_substrings
 
 
@@ -43,3 +44,11 @@ def test_nearest_smaller_value():
         values = rng.integers(0, 12, n)
         want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(n)]
         assert nearest_smaller(values).tolist() == want
+
+
+def test_more_text_is_dealt_to_more_buckets(make_docs, prose, monkeypatch):
+    docs, size = make_docs(prose), sum(len((t or "").encode()) for _, t in prose)
+    monkeypatch.setattr(matches, "BUCKET_TEXT", size // 200)
+    assert matches.bucket_count(docs) >= 200
+    got = remove_repeated_substrings(docs).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == {i: kept for i, (*_, kept) in _brute(prose, 50).items()}
