@@ -60,11 +60,16 @@ def _sketches(batches, lists: int):
             ["doc_id", "n_shingles", "content", "lists", "sketch"])
 
 
-def _overlaps(values: np.ndarray, bounds: np.ndarray):
-    """For every set: how many values each later set shares with it, and the first of them."""
+def _overlaps(values: np.ndarray, bounds: np.ndarray, group: np.ndarray | None = None):
+    """For every set: how many values each later set shares with it.
+
+    Sets whose later sets are all in their own ``group`` by then are passed over.
+    """
     _, codes = np.unique(values, return_inverse=True)
     member = np.zeros(len(values) + 1, bool)
     for i in range(len(bounds) - 2):
+        if group is not None and (group[i + 1:] == group[i]).all():
+            continue
         own = codes[bounds[i]: bounds[i + 1]]
         member[own] = True
         later = np.append(0, np.cumsum(member[codes[bounds[i + 1]:]]))[bounds[i + 1:] - bounds[i + 1]]
@@ -130,7 +135,9 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             size = rows["n_shingles"].to_numpy()
             values = joined(rows["sketch"], np.uint64)
             bounds = np.append(0, np.cumsum(np.minimum(size, SKETCH)))
-            listed_to = np.minimum(bounds[:-1] + lists, bounds[1:])  # a small set has fewer values than lists
+            held = np.diff(bounds)
+            grid = np.full((len(size), SKETCH), np.uint64(2**64 - 1))  # a sketch per row
+            grid[np.arange(SKETCH) < held[:, None]] = values
             # A sketch knows nothing above its largest value, unless it holds the whole set.
             reach = np.where(size > SKETCH, values[bounds[1:] - 1], np.uint64(2**64 - 1))
             own = rows["list"][0].as_py() % 2**64
@@ -143,12 +150,13 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 later, shared = later[fits], shared[fits]
                 limit = np.minimum(reach[i], reach[later])
                 mine = np.searchsorted(values[bounds[i]: bounds[i + 1]], limit, "right")
-                theirs = np.array([np.searchsorted(values[bounds[j]: bounds[j + 1]], x, "right") for j, x in zip(later, limit, strict=True)])
+                theirs, further = held[later], reach[later] > reach[i]
+                theirs[further] = (grid[later[further]] <= reach[i]).sum(axis=1)
                 hit = later[shared >= (similarity - slack) * (mine + theirs - shared)]
                 # A pair of several common lists is left to the first.
-                below = values[bounds[i]: listed_to[i]]
+                below = grid[i, :lists]
                 below = below[below < own]
-                hit = [j for j in hit if not np.isin(below, values[bounds[j]: listed_to[j]]).any()] if len(below) else hit
+                hit = hit[~(grid[hit, :lists, None] == below).any(axis=(1, 2))]
                 near[hit] = True
                 near[i] |= len(hit) > 0
             chosen.append(rows.filter(pa.array(near)).select([c.split()[0] for c in task_columns.split(", ")]))
@@ -174,9 +182,9 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             values, node = joined(rows["shingles"], np.uint64), rows["content"].to_numpy()
             bounds = np.append(0, np.cumsum([len(x) // 8 for x in rows["shingles"].to_pylist()]))
             size, group = np.diff(bounds), np.arange(len(node))
-            for i, shared in _overlaps(values, bounds):
+            for i, shared in _overlaps(values, bounds, group):
                 union = size[i] + size[i + 1:] - shared
-                for j in np.flatnonzero((100 * shared >= percent * union) & _apart(rows, i)) + i + 1:
+                for j in np.flatnonzero((100 * shared >= percent * union) & _apart(rows, i) & (group[i + 1:] != group[i])) + i + 1:
                     if group[i] != group[j]:  # links inside a group add nothing to it
                         group[group == group[j]] = group[i]
                         links.append((node[i], node[j]))

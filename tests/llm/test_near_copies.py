@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from eventide.llm import near_copies
 
 
@@ -67,3 +69,13 @@ def test_repeated_ids_missing_ids_and_empty_tables(make_docs):
     got = sorted(tuple(r) for r in near_copies.find_near_copies(make_docs(rows)).collect())
     assert got == [(3, 1, 3, True), (5, 1, 3, False), (5, 2, 5, True), (7, 2, 5, False)]
     assert near_copies.find_near_copies(make_docs([])).count() == 0
+
+
+def test_sets_of_one_group_are_not_compared_again():
+    sets, group = np.tile(np.arange(9, dtype=np.uint64), 50), np.arange(50)
+    compared = []
+    for i, shared in near_copies._overlaps(sets, np.arange(0, 451, 9), group):
+        compared.append(i)
+        assert (shared == 9).all()
+        group[:] = group[i]  # all are linked with the first
+    assert compared == [0]
