@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import matches
-from eventide.llm.spans import Texts, covered, distinct, in_blocks, in_one, packed, range_hash, runs, running, sliding
+from eventide.llm.spans import Texts, covered, distinct, in_blocks, in_one, packed, range_hash, runs, running, winnowed
 from eventide.session import ship_code_with_tasks, table_path
 
 ANCHOR_WORDS = 5
@@ -29,7 +29,7 @@ def _word_hashes(texts: Texts):
 def _anchors(sums: np.ndarray, owner: np.ndarray, length: int):
     """For every window of ``length`` words: its first word and its anchor, the smallest shingle hash in it."""
     at = np.arange(max(0, len(owner) - ANCHOR_WORDS + 1))
-    smallest = sliding(range_hash(sums, at, at + ANCHOR_WORDS), length - ANCHOR_WORDS + 1)
+    smallest = winnowed(range_hash(sums, at, at + ANCHOR_WORDS), length - ANCHOR_WORDS + 1)
     inside = np.flatnonzero(in_one(owner, length))
     return inside, smallest[inside]
 

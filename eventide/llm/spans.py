@@ -81,6 +81,15 @@ def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
     return pick(out[: len(out) - rest], out[rest:]) if rest else out
 
 
+def winnowed(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive hashes, mixed again.
+
+    The smallest of many hashes is nearly always small itself. Dealt as they are,
+    such keys would fill the first few buckets and leave the others empty.
+    """
+    return mix(sliding(hashes, width))
+
+
 class Texts:
     """A batch of texts as one byte array.
 

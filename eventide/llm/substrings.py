@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import matches
-from eventide.llm.spans import Texts, covered, distinct, in_blocks, packed, range_hash, runs, running, sliding
+from eventide.llm.spans import Texts, covered, distinct, in_blocks, packed, range_hash, runs, running, winnowed
 from eventide.session import ship_code_with_tasks, table_path
 
 FRAGMENT = "bucket int, known boolean, docs binary, starts binary, bounds binary, anchors binary, data binary"
@@ -31,7 +31,7 @@ def _anchors(texts: Texts, length: int):
     width = (length + 1) // 2 - 1  # bytes of an anchor
     sums = running(texts.byte_codes())
     at = np.arange(max(0, len(texts.data) - width + 1))
-    smallest = sliding(range_hash(sums, at, at + width), length - width + 1)
+    smallest = winnowed(range_hash(sums, at, at + width), length - width + 1)
     owner = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))[: len(smallest)]
     inside = np.flatnonzero(np.arange(len(smallest)) + length <= texts.bounds[owner + 1])
     return sums, inside, owner[inside], smallest[inside]

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import re
 
-from eventide.llm.passages import remove_repeated_passages
+import numpy as np
+import pyarrow as pa
+
+from eventide.llm import matches
+from eventide.llm.passages import _anchors, _word_hashes, remove_repeated_passages
+from eventide.llm.spans import Texts
 
 
 def _brute(rows, length):
@@ -35,3 +40,10 @@ def test_repeated_ids_missing_ids_and_empty_tables(make_docs):
     got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(make_docs(rows)).collect())
     assert got == [(1, 20, 0, text), (1, 20, 0, text), (2, 1, 0, "other"), (2, 21, 20, "end"), (2, 21, 20, "end")]
     assert remove_repeated_passages(make_docs([])).count() == 0
+
+
+def test_anchors_are_dealt_evenly():
+    sums, _, _, owner = _word_hashes(Texts(pa.array([" ".join(f"w{i}" for i in range(100_000))])))
+    _, anchor = _anchors(sums, owner, 13)
+    dealt = np.bincount(matches.key_bucket(np.unique(anchor), 100), minlength=100)
+    assert dealt.max() < 2 * dealt.mean()

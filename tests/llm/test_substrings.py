@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from eventide.llm import matches
-from eventide.llm.substrings import nearest_smaller, remove_repeated_substrings
+from eventide.llm.spans import Texts
+from eventide.llm.substrings import _anchors, nearest_smaller, remove_repeated_substrings
 
 
 def _brute(rows, length):
@@ -52,3 +54,10 @@ def test_more_text_is_dealt_to_more_buckets(make_docs, prose, monkeypatch):
     assert matches.bucket_count(docs) >= 200
     got = remove_repeated_substrings(docs).collect()
     assert {r.doc_id: bytes(r.kept) for r in got} == {i: kept for i, (*_, kept) in _brute(prose, 50).items()}
+
+
+def test_anchors_are_dealt_evenly():
+    letters = np.random.default_rng(5).integers(97, 123, 200_000, dtype=np.uint8)
+    *_, anchor = _anchors(Texts(pa.array([letters.tobytes()])), 50)
+    dealt = np.bincount(matches.key_bucket(np.unique(anchor), 100), minlength=100)
+    assert dealt.max() < 2 * dealt.mean()
