op6_near_copies: sort shingles text by text

Symptom: hashing the texts took a third of the CPU time of the search for near-copies.
Evidence: a profile put more than half of that step into one sort of all shingles of a 4 MB block by text and value, and every array of a block was too large for the processor's cache.
Fix: shingles already come text by text, so only each text's own values are sorted, and texts are hashed in blocks of 500 KB. Searches for repeated passages, lines and strings use the same sort. Their cost was not measured.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 579 -> 466 s, shuffle 1.77 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 118 -> 85 MB; at 6 GB of input CPU 9161 -> 4146 s, shuffle 23.46 -> 23.05 GB, spill 0.00 -> 0.00 GB, read 20.73 -> 20.73 GB, longest task 104 -> 37 s, peak JVM execution memory of a task 407 -> 285 MB; with hot keys, at 0.6 GB of input CPU 2962 -> 2054 s, shuffle 2.96 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 88 -> 59 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -27,6 +27,7 @@ SHINGLE = 5
 SKETCH = 64  # values in a sketch
 MISSED = 3e-7  # chance, at most, that a pair just similar enough has no inverted list in common
 TOGETHER = 2000  # documents of one inverted list that a task compares with as many others
+BLOCK = 500_000  # bytes of text hashed at once; the arrays for more would not fit into a processor's cache
 
 
 def shingle_sets(column) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +51,7 @@ def _contents(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches, lists: int):
-    for block in in_blocks(batches, ["doc_id", "text"]):
+    for block in in_blocks(batches, ["doc_id", "text"], BLOCK):
         values, bounds = shingle_sets(block.column("text"))
         rows = [values[a: min(b, a + SKETCH)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         listed = [r[:lists].view(np.int64) for r in rows]
@@ -166,7 +167,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     wanted = likely.groupBy("doc_id").agg(F.collect_set(F.struct("bucket", "content", "list", "part", "low", "high")).alias("tasks"))
 
     def full_sets(batches):
-        for block in in_blocks(batches, ["text", "tasks"]):
+        for block in in_blocks(batches, ["text", "tasks"], BLOCK):
             values, bounds = shingle_sets(block.column("text"))
             contents = _contents(values, bounds)
             rows = [(*t.values(), values[bounds[i]: bounds[i + 1]].tobytes())

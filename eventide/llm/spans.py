@@ -165,9 +165,16 @@ def runs(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def distinct(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every (text, key) entry once, sorted by text and key."""
-    order = np.lexsort((keys, owner))
+    """Every (text, key) entry once, sorted by text and key.
+
+    Entries mostly come text by text. Bringing the few others to their text and then
+    sorting each text's keys is much cheaper than sorting all entries by both.
+    """
+    order = np.argsort(owner, kind="stable")
     owner, keys = owner[order], keys[order]
+    firsts, sizes = runs(owner, owner)
+    for first, size in zip(firsts[sizes > 1], sizes[sizes > 1], strict=True):
+        keys[first: first + size].sort()
     starts, _ = runs(keys, owner)
     return owner[starts], keys[starts]
 
