op6_near_copies: compare each pair of texts in one list only

Symptom: comparing sketches took a third of the CPU time of the search for near-copies.
Evidence: near-copies share up to eight inverted lists, and two thirds of the 89,361 lists with several texts held the same texts as another list. Their pairs were compared again and then dropped. Within long lists, texts of very different length were compared too.
Fix: of the lists with the same texts only the first is compared, and a text only meets those that are similar to it in size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 579 -> 466 s, shuffle 1.77 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 118 -> 85 MB; at 6 GB of input CPU 9161 -> 4146 s, shuffle 23.46 -> 23.05 GB, spill 0.00 -> 0.00 GB, read 20.73 -> 20.73 GB, longest task 104 -> 37 s, peak JVM execution memory of a task 407 -> 285 MB; with hot keys, at 0.6 GB of input CPU 2962 -> 2054 s, shuffle 2.96 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 88 -> 59 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -61,26 +61,28 @@ def _sketches(batches, lists: int):
             ["doc_id", "n_shingles", "content", "lists", "sketch"])
 
 
-def _overlaps(values: np.ndarray, bounds: np.ndarray, group: np.ndarray | None = None):
+def _overlaps(values: np.ndarray, bounds: np.ndarray, group: np.ndarray | None = None, until: np.ndarray | None = None):
     """For every set: how many values each later set shares with it.
 
+    Only the later sets before the set's ``until`` are looked at, if that is given.
     Sets whose later sets are all in their own ``group`` by then are passed over.
     """
     _, codes = np.unique(values, return_inverse=True)
     member = np.zeros(len(values) + 1, bool)
     for i in range(len(bounds) - 2):
-        if group is not None and (group[i + 1:] == group[i]).all():
+        end = len(bounds) - 1 if until is None else until[i]
+        if end <= i + 1 or group is not None and (group[i + 1: end] == group[i]).all():
             continue
         own = codes[bounds[i]: bounds[i + 1]]
         member[own] = True
-        later = np.append(0, np.cumsum(member[codes[bounds[i + 1]:]]))[bounds[i + 1:] - bounds[i + 1]]
+        later = np.append(0, np.cumsum(member[codes[bounds[i + 1]: bounds[end]]]))[bounds[i + 1: end + 1] - bounds[i + 1]]
         yield i, np.diff(later)
         member[own] = False
 
 
 def _by_list(table: pa.Table):
-    """Cut a bucket's rows into the comparisons they belong to."""
-    table = table.sort_by([("list", "ascending"), ("low", "ascending"), ("high", "ascending"), ("content", "ascending")])
+    """Cut a bucket's rows into the comparisons they belong to, each sorted by the size of the sets."""
+    table = table.sort_by([("list", "ascending"), ("low", "ascending"), ("high", "ascending"), ("n_shingles", "ascending"), ("content", "ascending")])
     keys = np.stack([table[c].to_numpy() for c in ("list", "low", "high")])
     cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
     for a, b in zip(cuts, np.append(cuts[1:], table.num_rows), strict=True):
@@ -88,10 +90,26 @@ def _by_list(table: pa.Table):
             yield table.slice(a, b - a)
 
 
-def _apart(rows: pa.Table, i: int) -> np.ndarray:
-    """Later rows that this comparison pairs with row i: those of the other part, if it has two."""
-    part = rows["part"].to_numpy()
-    return part[i + 1:] != part[i] if rows["low"][0].as_py() != rows["high"][0].as_py() else np.ones(len(part) - i - 1, bool)
+def _apart(rows: pa.Table) -> np.ndarray:
+    """A number per row; this comparison pairs rows that differ in it: those of different parts, if it has two."""
+    return rows["part"].to_numpy() if rows["low"][0].as_py() != rows["high"][0].as_py() else np.arange(rows.num_rows)
+
+
+def _too_large(size: np.ndarray, percent: int) -> np.ndarray:
+    """For sets sorted by size: the first one that is too large to be ``percent`` similar to each."""
+    return np.searchsorted(percent * size, 100 * size, "right")
+
+
+def _lists_to_compare(listed: DataFrame) -> DataFrame:
+    """The inverted lists that hold pairs of their own, and into how many parts each is cut.
+
+    Near-copies mostly share several lists. Lists of the same documents hold the same
+    pairs, which are all left to the first of these lists, so the others are passed over.
+    """
+    members = (F.count("*").alias("n"), F.bit_xor("content").alias("contents"), F.bit_xor(F.xxhash64("content")).alias("hashes"))
+    first = F.min(F.struct(F.col("list") < 0, "list")).alias("first")  # the values are unsigned: negative ones come last
+    return (listed.groupBy("list").agg(*members).where("n > 1").groupBy("n", "contents", "hashes").agg(first)
+            .select("first.list", F.ceil(F.col("n") / TOGETHER).alias("parts")))
 
 
 def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
@@ -120,9 +138,8 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     nodes = (sketches.where("n_shingles > 0").groupBy("content")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("lists").alias("lists")))
     listed = nodes.select("content", F.explode("lists").alias("list"))
-    sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"), F.count("*").alias("n")).where("n > 1").drop("n")
     # A long list is cut into parts, and every pair of parts is compared in its own right.
-    tasks = (listed.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("content"), "parts"))
+    tasks = (listed.join(_lists_to_compare(listed), "list").withColumn("part", F.pmod(F.xxhash64("content"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .select("content", "list", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
              .withColumn("bucket", F.pmod(F.xxhash64("list", "low", "high"), F.lit(buckets))))
@@ -142,13 +159,12 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             # A sketch knows nothing above its largest value, unless it holds the whole set.
             reach = np.where(size > SKETCH, values[bounds[1:] - 1], np.uint64(2**64 - 1))
             own = rows["list"][0].as_py() % 2**64
-            near = np.zeros(len(size), bool)
-            for i, shared in _overlaps(values, bounds):
-                later = np.arange(i + 1, len(size))
-                fits = (shared > 0) & _apart(rows, i) & (100 * np.minimum(size[i], size[later]) >= percent * np.maximum(size[i], size[later]))
-                if not fits.any():
+            near, side = np.zeros(len(size), bool), _apart(rows)
+            for i, shared in _overlaps(values, bounds, until=_too_large(size, percent)):
+                fits = np.flatnonzero((shared > 0) & (side[i + 1: i + 1 + len(shared)] != side[i]))
+                if not len(fits):
                     continue
-                later, shared = later[fits], shared[fits]
+                later, shared = fits + i + 1, shared[fits]
                 limit = np.minimum(reach[i], reach[later])
                 mine = np.searchsorted(values[bounds[i]: bounds[i + 1]], limit, "right")
                 theirs, further = held[later], reach[later] > reach[i]
@@ -170,22 +186,23 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
         for block in in_blocks(batches, ["text", "tasks"], BLOCK):
             values, bounds = shingle_sets(block.column("text"))
             contents = _contents(values, bounds)
-            rows = [(*t.values(), values[bounds[i]: bounds[i + 1]].tobytes())
+            rows = [(*t.values(), bounds[i + 1] - bounds[i], values[bounds[i]: bounds[i + 1]].tobytes())
                     for i, row in enumerate(block.column("tasks").to_pylist()) for t in row if t["content"] == contents[i]]
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.binary() if k == 6 else pa.int64()) for k, x in enumerate(zip(*rows, strict=True))],
-                    ["bucket", "content", "list", "part", "low", "high", "shingles"])
+                    [pa.array(x, pa.binary() if k == 7 else pa.int64()) for k, x in enumerate(zip(*rows, strict=True))],
+                    ["bucket", "content", "list", "part", "low", "high", "n_shingles", "shingles"])
 
     def confirm(table: pa.Table) -> pa.Table:
         links = []
         for rows in _by_list(table):
             values, node = joined(rows["shingles"], np.uint64), rows["content"].to_numpy()
             bounds = np.append(0, np.cumsum([len(x) // 8 for x in rows["shingles"].to_pylist()]))
-            size, group = np.diff(bounds), np.arange(len(node))
-            for i, shared in _overlaps(values, bounds, group):
-                union = size[i] + size[i + 1:] - shared
-                for j in np.flatnonzero((100 * shared >= percent * union) & _apart(rows, i) & (group[i + 1:] != group[i])) + i + 1:
+            size, group, side = np.diff(bounds), np.arange(len(node)), _apart(rows)
+            for i, shared in _overlaps(values, bounds, group, _too_large(size, percent)):
+                later = slice(i + 1, i + 1 + len(shared))
+                union = size[i] + size[later] - shared
+                for j in np.flatnonzero((100 * shared >= percent * union) & (side[later] != side[i]) & (group[later] != group[i])) + i + 1:
                     if group[i] != group[j]:  # links inside a group add nothing to it
                         group[group == group[j]] = group[i]
                         links.append((node[i], node[j]))
@@ -193,7 +210,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
         return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
     (texts.join(wanted, "doc_id").select("text", "tasks")
-     .mapInArrow(full_sets, "bucket long, content long, list long, part long, low long, high long, shingles binary")
+     .mapInArrow(full_sets, "bucket long, content long, list long, part long, low long, high long, n_shingles long, shingles binary")
      .dropDuplicates(["bucket", "content", "list", "low", "high"])
      .groupBy("bucket").applyInArrow(confirm, "a long, b long").distinct().write.parquet(f"{folder}/links"))
     groups = _smallest_reachable(nodes.select("content", "doc_id"), spark.read.parquet(f"{folder}/links"), folder)

@@ -79,3 +79,19 @@ def test_sets_of_one_group_are_not_compared_again():
         assert (shared == 9).all()
         group[:] = group[i]  # all are linked with the first
     assert compared == [0]
+
+
+def test_sets_that_are_too_large_are_not_compared():
+    size = np.array([10, 11, 12, 20, 23, 24])
+    until = near_copies._too_large(size, 85)
+    assert until.tolist() == [2, 3, 3, 5, 6, 6]
+    bounds = np.append(0, np.cumsum(size))
+    sets = np.concatenate([np.arange(n, dtype=np.uint64) for n in size])
+    got = {i: shared.tolist() for i, shared in near_copies._overlaps(sets, bounds, until=until)}
+    assert got == {0: [10], 1: [11], 3: [20], 4: [23]}
+
+
+def test_lists_of_the_same_documents_are_compared_once(spark):
+    lists = {-5: [1, 2], 7: [1, 2], 9: [1, 2], 3: [1, 2, 4], -8: [2, 4], -3: [2, 4], 6: [4], 11: [1, 4]}
+    listed = spark.createDataFrame([(c, k) for k, v in lists.items() for c in v], "content long, list long")
+    assert {tuple(r) for r in near_copies._lists_to_compare(listed).collect()} == {(7, 1), (3, 1), (-8, 1), (11, 1)}
