@@ -7,13 +7,13 @@ seconds, UTC. Late and repeated rows count like any other row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import epoch_time, floor_to
 from eventide.operators.ranking import top_n
 from eventide.operators.report import leaderboard_text
-from eventide.operators.windows import sliding_aggregate
+from eventide.operators.windows import sliding_aggregate, slice_number
 from eventide.sinks.tables import materialize
 from eventide.sources.tables import read_table
 
@@ -25,21 +25,47 @@ def views(log: DataFrame) -> DataFrame:
     return log.filter(F.col("behavior") == VIEW)
 
 
-def window_counts(log: DataFrame, key: str = "item_id", size: int = 3600, slide: int = 300) -> DataFrame:
-    """Views per ``key`` and epoch-aligned sliding window: window_end, key, cnt."""
+def keyed_views(log: DataFrame, key: str) -> DataFrame:
+    """Key and time of the views that count towards a ``key``."""
     v = views(log).select(key, "ts")
     if key != "item_id":
         v = v.filter(F.col(key).isNotNull())
-    return sliding_aggregate(v, [key], F.col("ts"), size, slide,
+    return v
+
+
+def window_counts(log: DataFrame, key: str = "item_id", size: int = 3600, slide: int = 300) -> DataFrame:
+    """Views per ``key`` and epoch-aligned sliding window: window_end, key, cnt."""
+    return sliding_aggregate(keyed_views(log, key), [key], F.col("ts"), size, slide,
                              partial={"cnt": F.count(F.lit(1))}, merge={"cnt": F.sum},
                              to_time=epoch_time)
 
 
+def least_counts(log: DataFrame, key: str, size: int, slide: int, n: int) -> DataFrame:
+    """Per sliding window, a number of views that at least ``n`` of its keys reach: window_end, least.
+
+    Keys have at least as many views in a window as in any slice of it. So the
+    ``n``-th highest count of every slice is such a number, and a window takes the
+    highest of its slices. Windows whose slices all hold fewer than ``n`` keys are left out.
+    """
+    sliced = keyed_views(log, key).groupBy(key, slice_number(F.col("ts"), slide).alias("slice")).agg(F.count(F.lit(1)).alias("cnt"))
+    alike = sliced.groupBy("slice", "cnt").agg(F.count(F.lit(1)).alias("keys"))
+    reached = F.sum("keys").over(Window.partitionBy("slice").orderBy(F.desc("cnt")))
+    return sliding_aggregate(alike.withColumn("reached", reached).where(F.col("reached") >= n), [],
+                             F.col("slice") * F.lit(slide), size, slide,
+                             partial={"least": F.max("cnt")}, merge={"least": F.max}, to_time=epoch_time)
+
+
 def top_viewed(log: DataFrame, key: str = "item_id", size: int = 3600, slide: int = 300,
                n: int = 5) -> DataFrame:
-    """The ``n`` most viewed ``key`` values per sliding window, ties by key ascending."""
+    """The ``n`` most viewed ``key`` values per sliding window, ties by key ascending.
+
+    Ranking sorts the counts. Those that ``n`` others surpass for certain are
+    dropped before that, by a table of one row per window.
+    """
     counts = window_counts(log, key, size, slide)
-    return top_n(counts, ["window_end"], [F.desc("cnt"), F.asc(key)], n)
+    least = F.broadcast(least_counts(log, key, size, slide, n))
+    likely = counts.join(least, "window_end", "left").where("least IS NULL OR cnt >= least").drop("least")
+    return top_n(likely, ["window_end"], [F.desc("cnt"), F.asc(key)], n)
 
 
 def hot_items_top5(spark: SparkSession, base_dir: str) -> DataFrame:
