@@ -38,3 +38,10 @@ def test_chained_scans_shuffle_the_rows_once(spark, capsys):
     row_shuffles = [cols for cols in exchanges if re.search(r"\bt#\d+", cols)]
     assert len(row_shuffles) == 1, exchanges
     assert "SortAggregate" not in plan
+
+
+def test_reports_drop_hopeless_counts_before_they_are_sorted(spark, data_dir, capsys):
+    plan = _plan(hot_items.hot_items_report(spark, os.path.join(data_dir, "sf0.01")), capsys)
+    # The tree is printed from the result down, so what is below the ranking happens before it.
+    tree = plan.split("\n\n")[0]
+    assert "BroadcastHashJoin" in tree.split("WindowGroupLimit")[-1]
